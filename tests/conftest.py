@@ -3,18 +3,14 @@ DuckDB connection with every table of a scale registered as a view."""
 
 from __future__ import annotations
 
-import math
 import os
-import sys
-from datetime import datetime, timezone
-from decimal import Decimal
-from pathlib import Path
 
 import pytest
+from rowcompare import assert_same_rows, duck_for
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+from tessera.session import local_session
 
-from tessera.session import local_session  # noqa: E402
+__all__ = ["assert_same_rows", "duck_for"]
 
 
 def data_root() -> str:
@@ -44,57 +40,6 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_for(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for p in sorted(Path(folder).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck01(sf01):
     return duck_for(sf01)
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def rows_of_duck(con, sql: str):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same_rows(df, con, sql: str):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs sql {w}"

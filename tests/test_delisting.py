@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from pyspark.sql import functions as F
 
 from tessera.plans import delisting as DL

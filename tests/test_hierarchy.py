@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 from tessera.plans import hierarchy as H
 from tessera.plans import reference_sql
