@@ -452,3 +452,8 @@ def apply_skill_changes_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def alignment_batch_at(spark: SparkSession, folder: str) -> DataFrame:
     return _batch(spark, folder).owner_changes()
+
+
+def territory_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return territory_rejects(b.moves(), b.created())
