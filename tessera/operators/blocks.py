@@ -1,0 +1,220 @@
+"""General table operations the domain jobs are built from.
+
+Each is a short composition of DataFrame operators.  Group tests (all rows
+pass, some row fails, several distinct values) are grouped aggregates joined
+back with a semi join rather than windows, so a hot key is combined
+map-side instead of being sorted in one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tessera.operators.relational import first_true, keep_latest
+
+
+def _c(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+# Sources and sinks
+
+def read_delimited(spark: SparkSession, paths, schema: T.StructType | None = None,
+                   columns: Sequence[str] | None = None, encoding: str = "UTF-8") -> DataFrame:
+    """CSV files with a header; every column text unless a schema is given."""
+    reader = spark.read.option("header", True).option("encoding", encoding).option("inferSchema", False)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.csv(paths)
+    return df.select(*columns) if columns else df
+
+
+def scan_snapshot(spark: SparkSession, path: str, fields: Sequence[str], predicate: Column | None = None) -> DataFrame:
+    """Chosen fields of the records that match; both reach the Parquet scan."""
+    df = spark.read.parquet(path).select(*fields)
+    return df.where(predicate) if predicate is not None else df
+
+
+def apply_inserts(table: DataFrame, rows: DataFrame, natural_key: Sequence[str], id_col: str,
+                  prefix: str = "") -> DataFrame:
+    """Add rows whose natural key is new, with ids derived from that key."""
+    new = rows.join(table.select(*natural_key).distinct(), list(natural_key), "left_anti")
+    key = F.concat_ws("\u0001", *[F.col(k).cast("string") for k in natural_key])
+    new = new.withColumn(id_col, F.concat(F.lit(prefix), F.substring(F.sha2(key, 256), 1, 15 - len(prefix))))
+    return table.unionByName(new, allowMissingColumns=True)
+
+
+def apply_deletes(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    return table.join(keys.select(key).distinct(), key, "left_anti")
+
+
+def split_rejects(df: DataFrame, rules: Sequence[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
+    """(good rows, rejected rows with the first failing rule as ``reason``)."""
+    flagged = df.withColumn("reason", first_true(*rules))
+    return flagged.where(F.col("reason").isNull()).drop("reason"), flagged.where(F.col("reason").isNotNull())
+
+
+# Projections and predicates
+
+def select_rename(df: DataFrame, mapping: Mapping[str, str], constants: Mapping[str, object] | None = None) -> DataFrame:
+    cols = [F.col(src).alias(dst) for src, dst in mapping.items()]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return df.select(*cols)
+
+
+def filter_in(df: DataFrame, col: str, values: Iterable, negate: bool = False) -> DataFrame:
+    """Membership filter; the negated form keeps nulls."""
+    hit = F.col(col).isin(list(values))
+    return df.where(~F.coalesce(hit, F.lit(False))) if negate else df.where(hit)
+
+
+def contains_any(col, needles: Iterable[str], ignore_case: bool = True) -> Column:
+    """True when the text contains any needle (literal text); null text is false."""
+    c = F.lower(_c(col)) if ignore_case else _c(col)
+    cond = F.lit(False)
+    for n in needles:
+        cond = cond | c.contains(n.lower() if ignore_case else n)
+    return F.coalesce(cond, F.lit(False))
+
+
+def fill_missing(df: DataFrame, cols: Sequence[str], value: str = "") -> DataFrame:
+    return df.select(*[F.coalesce(F.col(c), F.lit(value)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def flatten_lookup(df: DataFrame, struct_col: str, prefix: str | None = None) -> DataFrame:
+    """Lift a nested record's fields to the top level, prefixing clashes."""
+    inner = df.schema[struct_col].dataType.names
+    prefix = prefix if prefix is not None else f"{struct_col}_"
+    outer = [c for c in df.columns if c != struct_col]
+    lifted = [F.col(f"{struct_col}.{n}").alias(prefix + n if n in outer else n) for n in inner]
+    return df.select(*outer, *lifted)
+
+
+# Joins
+
+def join_inner(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
+               suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Equi-join on differently named keys; shared names get suffixes."""
+    shared = set(left.columns) & set(right.columns)
+    lsel = [F.col(c).alias(c + suffixes[0] if c in shared else c) for c in left.columns]
+    rsel = [F.col(c).alias(c + suffixes[1] if c in shared else c) for c in right.columns]
+    lk = [k + suffixes[0] if k in shared else k for k in left_on]
+    rk = [k + suffixes[1] if k in shared else k for k in right_on]
+    l2, r2 = left.select(*lsel), right.select(*rsel)
+    return l2.join(r2, [l2[a] == r2[b] for a, b in zip(lk, rk)], "inner")
+
+
+def lookup_left(df: DataFrame, dim: DataFrame, key: str, order: Sequence[str] | None = None,
+                df_key: str | None = None) -> DataFrame:
+    """Left lookup of a dimension made unique on its key; the last row by
+    ``order`` wins, as when a dictionary is built row by row."""
+    d = keep_latest(dim, key, order) if order else dim.dropDuplicates([key])
+    return df.join(d.withColumnRenamed(key, "_lk"), F.col(df_key or key) == F.col("_lk"), "left").drop("_lk")
+
+
+# Aggregations
+
+def groups_where_all(df: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
+    """Rows of groups in which every row passes; a null test fails."""
+    ok = df.groupBy(*keys).agg(F.bool_and(F.coalesce(predicate, F.lit(False))).alias("_ok")).where("_ok")
+    return df.join(ok.select(*keys), list(keys), "left_semi")
+
+
+def groups_where_not_all(df: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
+    bad = df.groupBy(*keys).agg(F.bool_and(F.coalesce(predicate, F.lit(False))).alias("_ok")).where(~F.col("_ok"))
+    return df.join(bad.select(*keys), list(keys), "left_semi")
+
+
+def groups_multi_valued(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    multi = df.groupBy(*keys).agg((F.min(col) != F.max(col)).alias("_m")).where("_m")
+    return df.join(multi.select(*keys), list(keys), "left_semi")
+
+
+def collect_sorted(df: DataFrame, keys: Sequence[str], col: str, distinct: bool = False) -> DataFrame:
+    agg = F.collect_set(col) if distinct else F.collect_list(col)
+    return df.groupBy(*keys).agg(F.sort_array(agg).alias(col + "s"))
+
+
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("count"))
+            .orderBy(F.col("count").desc(), F.col(col)))
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    return df.select(col).where(F.col(col).isNotNull()).distinct()
+
+
+def group_summary(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    aggs = [F.count("*").alias("n")]
+    for c in cols:
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.sum(c).alias(f"{c}_sum")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+# Windows
+
+def rolling_means(df: DataFrame, key: str, order: Sequence[str], col: str,
+                  sizes: Sequence[int] = (1, 3, 5, 10)) -> DataFrame:
+    """Trailing means including the current row; null until k values are in the frame."""
+    w = Window.partitionBy(key).orderBy(*order)
+    out = df
+    for k in sizes:
+        frame = w.rowsBetween(1 - k, 0)
+        out = out.withColumn(f"{col}_mean_{k}", F.when(F.count(col).over(frame) == k, F.avg(col).over(frame)))
+    return out
+
+
+def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str = "seq_in_group") -> DataFrame:
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def with_neighbours(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
+    """Previous and next value of each column, with start and end markers."""
+    w = Window.partitionBy(key).orderBy(order)
+    out = df.withColumn("is_first", F.lag(F.lit(1)).over(w).isNull()) \
+        .withColumn("is_last", F.lead(F.lit(1)).over(w).isNull())
+    for c in cols:
+        out = out.withColumn(f"prev_{c}", F.lag(c).over(w)).withColumn(f"next_{c}", F.lead(c).over(w))
+    return out
+
+
+# Sorts and sets
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int, tiebreak: Sequence[Column]) -> DataFrame:
+    """Best k rows; the tie-break makes the result deterministic."""
+    return df.orderBy(*order, *tiebreak).limit(k)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def set_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.subtract(b)
+
+
+def set_intersection(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.intersect(b)
+
+
+# Scalars
+
+def parse_int_list(col) -> Column:
+    """Comma-separated text to integers; elements that aren't integers are null."""
+    return F.transform(F.split(_c(col), ","), lambda e: F.trim(e).try_cast("int"))
+
+
+def abs_error(pred, actual) -> Column:
+    return F.abs(_c(pred) - _c(actual))
+
+
+def mean_abs_error(pred, actual) -> Column:
+    """Mean absolute error rounded half to even to two places."""
+    return F.bround(F.avg(abs_error(pred, actual)), 2)

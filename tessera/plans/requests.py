@@ -299,11 +299,28 @@ class AlignmentBatch:
         reqs = requests if requests is not None else split_request_sheet(t.inbox_line)
         return cls(reqs, t.territory, t.crm_user, t.postal_map, t.skill_map, t.erp_link, t.acct_location)
 
+    def __post_init__(self) -> None:
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        # Request-derived frames are small (one row per request or mapping)
+        # and feed several stages; caching them keeps the batch from
+        # re-resolving every request in each stage.
+        if name not in self._memo:
+            self._memo[name] = build().cache()
+        return self._memo[name]
+
+    def release(self) -> None:
+        """Drop the cached intermediate frames."""
+        for df in self._memo.values():
+            df.unpersist()
+        self._memo.clear()
+
     def skills(self) -> DataFrame:
-        return skill_requests(self.requests, self.territory, self.crm_user)
+        return self._once("skills", lambda: skill_requests(self.requests, self.territory, self.crm_user))
 
     def zips(self) -> DataFrame:
-        return zip_requests(self.requests, self.postal_map, self.territory)
+        return self._once("zips", lambda: zip_requests(self.requests, self.postal_map, self.territory))
 
     def expanded(self) -> DataFrame:
         return expand_skill_requests(self.skills())
@@ -324,13 +341,14 @@ class AlignmentBatch:
         return territories_to_realign(self.expanded())
 
     def new_skill_map(self) -> DataFrame:
-        return apply_skill_changes(self.skill_map, self.backfill(), self.reassigned())
+        return self._once("new_skill_map",
+                          lambda: apply_skill_changes(self.skill_map, self.backfill(), self.reassigned()))
 
     def moves(self) -> DataFrame:
-        return plan_zip_moves(self.zips(), self.postal_map, self.territory)
+        return self._once("moves", lambda: plan_zip_moves(self.zips(), self.postal_map, self.territory))
 
     def created(self) -> DataFrame:
-        return create_missing_territories(self.moves(), self.territory)
+        return self._once("created", lambda: create_missing_territories(self.moves(), self.territory))
 
     def seeded(self) -> DataFrame:
         return seed_territory_skills(self.created(), self.skill_map)

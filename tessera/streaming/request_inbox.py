@@ -58,6 +58,7 @@ def ingest_request_files(spark: SparkSession, requests_dir: str, tables_folder:
          .csv(f"{queue_dir.rstrip('/')}/batch_id={batch_id}"))
         (reqs.drop("arrived_at").withColumn("run_stamp", F.lit(stamp))
          .write.mode("overwrite").parquet(f"{base}/audit/batch_id={batch_id}"))
+        batch.release()
         reqs.unpersist()
 
     run_until_empty(file_stream(spark, requests_dir, archive_dir, max_files_per_trigger), handle, checkpoint_dir)

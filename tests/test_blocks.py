@@ -1,0 +1,87 @@
+"""General table operations on small hand-built frames."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tessera.operators import blocks as B
+from tessera.operators.relational import apply_changes, contains_join, keep_latest
+
+
+def test_filters_and_predicates(spark):
+    df = spark.createDataFrame([("a", 1), ("b", None), (None, 3)], "v string, n int")
+    assert B.filter_in(df, "v", ["a"]).count() == 1
+    assert sorted((r.v or "-") for r in B.filter_in(df, "v", ["a"], negate=True).collect()) == ["-", "b"]
+    flags = [r.f for r in df.select(B.contains_any("v", ["A", "zz"]).alias("f")).collect()]
+    assert flags == [True, False, False]
+    assert [r.v for r in B.fill_missing(df, ["v"]).collect()] == ["a", "b", ""]
+
+
+def test_group_predicates(spark):
+    df = spark.createDataFrame([("g1", "Commercial"), ("g1", "Commercial"), ("g2", "Commercial"), ("g2", None),
+                                ("g3", "x"), ("g3", "y")], "g string, t string")
+    assert {r.g for r in B.groups_where_all(df, ["g"], F.col("t").contains("Comm")).collect()} == {"g1"}
+    assert {r.g for r in B.groups_where_not_all(df, ["g"], F.col("t").contains("Comm")).collect()} == {"g2", "g3"}
+    assert {r.g for r in B.groups_multi_valued(df, ["g"], "t").collect()} == {"g3"}
+    assert B.value_counts(df, "t").first()["t"] == "Commercial"
+
+
+def test_keep_latest_and_lookup(spark):
+    dim = spark.createDataFrame([("k", "old", 1), ("k", "new", 2), ("j", "only", 1)], "key string, v string, seq int")
+    assert {r.key: r.v for r in keep_latest(dim, "key", ["seq"]).collect()} == {"k": "new", "j": "only"}
+    facts = spark.createDataFrame([("k",), ("z",)], "key string")
+    got = {r.key: r.v for r in B.lookup_left(facts, dim, "key", ["seq"]).collect()}
+    assert got == {"k": "new", "z": None}
+
+
+def test_inserts_deletes_and_changes(spark):
+    t = spark.createDataFrame([("1", "a", "x")], "id string, name string, v string")
+    rows = spark.createDataFrame([("a", "y"), ("b", "z")], "name string, v string")
+    out = B.apply_inserts(t, rows, ["name"], "id", prefix="N")
+    assert out.count() == 2 and out.where("name = 'b'").first().id.startswith("N")
+    assert B.apply_deletes(out, spark.createDataFrame([("1",)], "id string"), "id").count() == 1
+    ch = spark.createDataFrame([("1", None)], "id string, new string")
+    assert apply_changes(t, ch, "id", "v", "new").first().v is None
+
+
+def test_rejects_and_scalars(spark):
+    df = spark.createDataFrame([("1,2",), ("1,x",), (None,)], "s string")
+    good, bad = B.split_rejects(df, [(F.col("s").isNull(), "missing"),
+                                     (F.exists(B.parse_int_list("s"), lambda x: x.isNull()), "bad code")])
+    assert [r.s for r in good.collect()] == ["1,2"]
+    assert sorted(r.reason for r in bad.collect()) == ["bad code", "missing"]
+    e = spark.createDataFrame([(1.0, 1.005), (2.0, 2.0)], "p double, a double")
+    assert e.agg(B.mean_abs_error("p", "a")).first()[0] == 0.0
+
+
+def test_windows_and_sets(spark):
+    df = spark.createDataFrame([("p", i, float(i)) for i in range(5)], "k string, i int, x double")
+    r = B.rolling_means(df, "k", ["i"], "x", (1, 3)).orderBy("i").collect()
+    assert r[1].x_mean_3 is None and r[2].x_mean_3 == 1.0 and r[4].x_mean_1 == 4.0
+    n = B.with_neighbours(df, "k", "i", ["x"]).orderBy("i").collect()
+    assert n[0].is_first and n[0].prev_x is None and n[4].is_last and n[1].next_x == 2.0
+    a = spark.createDataFrame([(1,), (2,), (2,)], "v int")
+    b = spark.createDataFrame([(2,), (3,)], "v int")
+    assert [x.v for x in B.set_difference(a, b).collect()] == [1]
+    assert [x.v for x in B.set_intersection(a, b).collect()] == [2]
+    assert B.union_all(a, b).count() == 5
+    assert [x.v for x in B.top_k(B.union_all(a, b), [F.col("v").desc()], 2, [F.col("v")]).collect()] == [3, 2]
+
+
+def test_contains_join_matches_nested_loop(spark):
+    hay = spark.createDataFrame([("00501-1234",), ("99999",), ("1005012",), (None,)], "code string")
+    needles = spark.createDataFrame([("T1", "00501"), ("T2", "999"), ("T3", "5")], "t string, needle string")
+    got = {(r.code, r.t) for r in contains_join(hay, "code", needles, "needle").collect()}
+    want = {(h, t) for (h,) in [("00501-1234",), ("99999",), ("1005012",)] for t, n in
+            [("T1", "00501"), ("T2", "999"), ("T3", "5")] if n in h}
+    assert got == want
+
+
+def test_flatten_and_rename(spark):
+    df = spark.createDataFrame([(1, ("a", 2))], "id int, parent struct<name:string,id:int>")
+    out = B.flatten_lookup(df, "parent")
+    assert out.columns == ["id", "name", "parent_id"]
+    assert B.select_rename(df, {"id": "key"}, {"src": "x"}).columns == ["key", "src"]
+    j = B.join_inner(spark.createDataFrame([(1, "l")], "a int, v string"),
+                     spark.createDataFrame([(1, "r")], "b int, v string"), ["a"], ["b"])
+    assert j.columns == ["a", "v_x", "b", "v_y"]
