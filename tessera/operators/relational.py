@@ -11,10 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
@@ -45,20 +41,6 @@ def keep_earliest(df: DataFrame, keys, order: Sequence) -> DataFrame:
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    Beyond the bound the frame is returned as is and the planner falls back
-    to a shuffle join, with AQE free to split skewed partitions.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def substring_pairs(values: DataFrame, value_col: str, min_len: int, max_len: int) -> DataFrame:
     """Every distinct (value, substring) with substring lengths in [min_len, max_len].
 
