@@ -188,22 +188,23 @@ def _linked(pairs: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
 
 def _entries(reps: DataFrame) -> DataFrame:
     """The entries of all shingle lists that hold more than one document, with the list's hub."""
-    entries = reps.select("id", "n", "matches", F.posexplode("prefix").alias("place", "token"))
+    # One shuffle serves the grouping and the join: both read the same columns of the same exchange.
+    entries = reps.select("id", "n", "matches", F.posexplode("prefix").alias("place", "token")).repartition("token")
     # The place comes first, then a hash of the id, so that one hub leads its lists.
     rank = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.xxhash64("id").bitwiseAND(F.lit(0xFFFFFFFF)))
     hubs = entries.groupBy("token").agg(F.count("*").alias("entries"), F.min_by("id", rank).alias("hub"),
-                                        F.min_by("n", rank).alias("hub_n")).where("entries > 1")
-    return cut_lineage(entries.join(hubs.drop("entries"), "token"))
+                                        F.min_by("n", rank).alias("hub_n"),
+                                        F.max("matches").alias("most")).where("entries > 1 and most > 0")
+    return cut_lineage(entries.join(hubs.drop("entries", "most"), "token"))
 
 
 def similar_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row of ``docs``."""
     docs = docs.select("doc_id", "text")
     rows = cut_lineage(_classes(docs, _slot_counts(docs, like.words), like))
-    reps = cut_lineage(rows.where("n > 0").groupBy("content").agg(
+    entries = _entries(rows.where("n > 0").groupBy("content").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("matches").alias("matches"),
         F.first("prefix").alias("prefix")))
-    entries = _entries(reps)
 
     fits = (F.col("n") * 100 >= like.percent * F.col("hub_n")) & (F.col("hub_n") * 100 >= like.percent * F.col("n"))
     met = entries.where((F.col("id") != F.col("hub")) & fits).groupBy("id", "hub").agg(F.count("*").alias("met"))
@@ -217,7 +218,7 @@ def similar_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFram
 
     links = joined.unionByName(rest)
     found = connected_components(links).withColumnRenamed("node", "id")
-    classes = reps.select("content", "id").join(found, "id", "left").select(
+    classes = rows.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("id")).join(found, "id", "left").select(
         "content", F.coalesce("component", "id").alias("component"))
     return rows.select("doc_id", "n", "content").join(classes, "content", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
