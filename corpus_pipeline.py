@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import divergence, mixing, packing, secret_scan
+from tessera.llm import divergence, jaccard, mixing, packing, secret_scan
 from tessera.llm.tables import read_corpus
 from tessera.session import scratch_path
 
@@ -21,6 +21,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return divergence.judge(docs).where("kept").select(*docs.columns)
 
 
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps the smallest id of every group of documents that share 80 percent of their five-word shingles."""
+    groups = jaccard.similar_components(docs)
+    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Masks every secret in the texts; n_chars follows the new text."""
     return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
@@ -40,6 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("n-gram jaccard join", keep_one_of_near_copies),
     ("secret scans", mask_found_secrets),
     ("source mixing", mix_sources),
     ("best-fit packing", pack_sequences),
