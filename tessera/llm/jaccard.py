@@ -38,12 +38,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import read_corpus
+from tessera.llm.tables import read_corpus, stored
 from tessera.session import cut_lineage
 
 SLOTS = 1 << 18
 FILTER_BITS = 1 << 24
-MOST_MATCHES = 4
+MOST_MATCHES = 2
 #: Cost of comparing two sets, in list entries read.
 COMPARISON_COST = 20.0
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -195,7 +195,7 @@ def _entries(reps: DataFrame) -> DataFrame:
     hubs = entries.groupBy("token").agg(F.count("*").alias("entries"), F.min_by("id", rank).alias("hub"),
                                         F.min_by("n", rank).alias("hub_n"),
                                         F.max("matches").alias("most")).where("entries > 1 and most > 0")
-    return cut_lineage(entries.join(hubs.drop("entries", "most"), "token"))
+    return stored(entries.join(hubs.drop("entries", "most"), "token"))
 
 
 def similar_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -207,14 +207,16 @@ def similar_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFram
         F.first("prefix").alias("prefix")))
 
     fits = (F.col("n") * 100 >= like.percent * F.col("hub_n")) & (F.col("hub_n") * 100 >= like.percent * F.col("n"))
-    met = entries.where((F.col("id") != F.col("hub")) & fits).groupBy("id", "hub").agg(F.count("*").alias("met"))
+    # Pairs that meet only once are rarely alike; step 4 looks after those that are.
+    met = (entries.where((F.col("id") != F.col("hub")) & fits).groupBy("id", "hub")
+           .agg(F.count("*").alias("met")).where("met > 1"))
     first = met.groupBy("id").agg(F.max_by("hub", F.struct("met", "hub")).alias("hub"))
     joined = _linked(first.select(F.col("hub").alias("a"), F.col("id").alias("b")), docs, like)
 
     group = joined.select(F.col("b").alias("id"), F.col("a").alias("of"))
     named = entries.drop("hub", "hub_n").join(group, "id", "left").withColumn("group", F.coalesce("of", "id")).drop("of")
     # A hub belongs to its own group unless another hub has joined it.
-    rest = _linked(_candidates(cut_lineage(named), like), docs, like)
+    rest = _linked(_candidates(named, like), docs, like)
 
     links = joined.unionByName(rest)
     found = connected_components(links).withColumnRenamed("node", "id")
@@ -233,7 +235,7 @@ def _candidates(entries: DataFrame, like: Likeness) -> DataFrame:
     sizes = entries.groupBy("token", "group").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("token").agg(F.count("*").alias("groups"),
                                          F.max_by("group", F.struct("members", "group")).alias("largest"))
-    mixed = entries.join(largest.where("groups > 1").drop("groups"), "token")
+    mixed = stored(entries.join(largest.where("groups > 1").drop("groups"), "token"))
     a, b = mixed.where(F.col("group") != F.col("largest")).alias("a"), mixed.alias("b")
     n, m = F.col("a.n"), F.col("b.n")
     needed = F.least("a.matches", "b.matches")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_path
+
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -16,3 +18,10 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def words_of(text: Column) -> Column:
     """The words of a text in order; an empty array for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as written to and read from the shared checkpoint folder: a checkpoint in compressed columns."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
