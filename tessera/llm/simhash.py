@@ -55,7 +55,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     keys, the votes are counted there, without a shuffle.
     """
     words = texts.select(*keys, words_of(F.col(text)).alias("_words"))
-    terms = words.select(*keys, F.explode_outer(_terms("_words")).alias("_a")).withColumn("_b", F.xxhash64("_a"))
+    terms = words.select(*keys, F.explode_outer(_terms("_words")).alias("_a")).withColumn(
+        "_b", F.when(F.col("_a").isNotNull(), F.xxhash64("_a")))
 
     def votes(term: str) -> list[Column]:
         return [F.coalesce(F.sum(F.shiftrightunsigned(term, i).bitwiseAND(F.lit(_PAIR))), F.lit(0)).alias(f"{term}{i}")
