@@ -15,9 +15,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def blank_to_null(c) -> Column:
-    """Trimmed text, with empty text as null."""
-    t = F.trim(_col(c))
+    """Text without white space around it, with empty text as null."""
+    t = trimmed(c)
     return F.when(t != "", t)
 
 
@@ -44,5 +48,5 @@ def zip_base(c) -> Column:
 
 def zip_well_formed(c) -> Column:
     """True for five digits, optionally followed by '-' and four digits."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.coalesce(t.rlike(r"^[0-9]{5}(-[0-9]{4})?$"), F.lit(False))

@@ -23,7 +23,7 @@ def undirected(edges: DataFrame, src: str = "child", dst: str = "parent") -> Dat
     return fwd.unionByName(back).distinct()
 
 
-def shortest_paths(adjacency: DataFrame, root: str, max_levels: int | None = None) -> DataFrame:
+def shortest_paths(adjacency: DataFrame, root: str) -> DataFrame:
     """(node, depth, path) for every node reachable from ``root``.
 
     Among several shortest paths the smallest, comparing node names element
@@ -42,8 +42,6 @@ def shortest_paths(adjacency: DataFrame, root: str, max_levels: int | None = Non
     level = 0
     while True:
         level += 1
-        if max_levels is not None and level > max_levels:
-            break
         step = (frontier.join(adj, "node")
                 .select(F.col("neighbour").alias("node"), F.concat("path", F.array("neighbour")).alias("path"))
                 .join(reached.select("node"), "node", "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, table_path
 
 DEFAULT_OBJECT = "Account"
 DEFAULT_CUTOFF = datetime(2025, 6, 1, tzinfo=timezone.utc)
@@ -86,22 +86,33 @@ def field_pairs(field_mapping: DataFrame, source: DataFrame, target: DataFrame,
     return pairs
 
 
-def missing_fields(spark: SparkSession, pairs: list[FieldPair]) -> DataFrame:
-    rows = []
-    for p in pairs:
-        if p.src_col is None or p.tgt_col is None:
-            side = "both" if (p.src_col is None and p.tgt_col is None) else ("source" if p.src_col is None else "target")
-            rows.append((p.src_field, p.tgt_field, side))
-    schema = "src_field string, tgt_field string, missing_in string"
-    return spark.createDataFrame(rows, schema)
+def _resolved(field_mapping: DataFrame, source: DataFrame, target: DataFrame, object_name: str) -> DataFrame:
+    """In-scope pairs with the column that either extract has for them, from the extracts' own schemas."""
+    def columns(extract: DataFrame, side: str) -> DataFrame:
+        rows = [(f.name.lower(), f.dataType.simpleString().upper(), isinstance(f.dataType, NUMERIC)) for f in extract.schema.fields]
+        return extract.sparkSession.createDataFrame(rows, f"{side}_name string, {side}_type string, {side}_numeric boolean")
 
+    scope = field_mapping.where((F.upper(F.trim("tgt_object")) == object_name.upper()) & (F.upper(F.trim("action")) == "KEEP")
+                                & (F.trim("tgt_field") != ""))
+    pairs = scope.select(F.trim("src_field").alias("src_field"), F.trim("tgt_field").alias("tgt_field")).distinct()
+    return (pairs.join(columns(source, "src"), F.lower("src_field") == F.col("src_name"), "left")
+            .join(columns(target, "tgt"), F.lower("tgt_field") == F.col("tgt_name"), "left"))
 
-def comparable_pairs(spark: SparkSession, pairs: list[FieldPair]) -> DataFrame:
-    rows = [(p.src_field, p.tgt_field, p.src_type.simpleString().upper(), p.tgt_type.simpleString().upper(),
-             p.numeric, p.is_key)
-            for p in pairs if p.src_col is not None and p.tgt_col is not None]
-    schema = "src_field string, tgt_field string, src_type string, tgt_type string, numeric boolean, is_key boolean"
-    return spark.createDataFrame(rows, schema)
+
+def missing_fields(field_mapping: DataFrame, source: DataFrame, target: DataFrame,
+                   object_name: str = DEFAULT_OBJECT) -> DataFrame:
+    side = (F.when(F.col("src_name").isNull() & F.col("tgt_name").isNull(), "both")
+            .when(F.col("src_name").isNull(), "source").when(F.col("tgt_name").isNull(), "target"))
+    return (_resolved(field_mapping, source, target, object_name)
+            .select("src_field", "tgt_field", side.alias("missing_in")).where("missing_in is not null"))
+
+
+def comparable_pairs(field_mapping: DataFrame, source: DataFrame, target: DataFrame,
+                     object_name: str = DEFAULT_OBJECT) -> DataFrame:
+    key = (F.lower("src_field") == KEY_PAIR[0]) & (F.lower("tgt_field") == KEY_PAIR[1])
+    return (_resolved(field_mapping, source, target, object_name).where("src_name is not null and tgt_name is not null")
+            .select("src_field", "tgt_field", "src_type", "tgt_type", (F.col("src_numeric") & F.col("tgt_numeric")).alias("numeric"),
+                    key.alias("is_key")))
 
 
 def picklist_rules(field_mapping: DataFrame, object_name: str = DEFAULT_OBJECT) -> DataFrame:
@@ -239,7 +250,7 @@ def write_reconciliation(spark: SparkSession, folder: str, out_dir: str, k: int
     fm, src, tgt = t.field_mapping, t.legacy_account, t.migrated_account
     pairs = field_pairs(fm, src, tgt)
     base = out_dir.rstrip("/")
-    missing_fields(spark, pairs).write.mode("overwrite").parquet(f"{base}/missing_fields")
+    missing_fields(*_stored(spark, folder)).write.mode("overwrite").parquet(f"{base}/missing_fields")
     mism = field_mismatches(compare_side_by_side(fm, src, tgt, pairs=pairs), pairs)
     mism.write.mode("overwrite").parquet(f"{base}/field_mismatches")
     stored = spark.read.parquet(f"{base}/field_mismatches")
@@ -259,14 +270,18 @@ def mapping_scope_at(spark: SparkSession, folder: str) -> DataFrame:
     return mapping_scope(Tables(spark, folder).field_mapping)
 
 
+def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mapping sheet and both extracts with exactly the columns that their files have."""
+    return (Tables(spark, folder).field_mapping,
+            *(spark.read.parquet(table_path(folder, name)) for name in ("legacy_account", "migrated_account")))
+
+
 def missing_fields_at(spark: SparkSession, folder: str) -> DataFrame:
-    fm, src, tgt = _tables(spark, folder)
-    return missing_fields(spark, field_pairs(fm, src, tgt))
+    return missing_fields(*_stored(spark, folder))
 
 
 def comparable_pairs_at(spark: SparkSession, folder: str) -> DataFrame:
-    fm, src, tgt = _tables(spark, folder)
-    return comparable_pairs(spark, field_pairs(fm, src, tgt))
+    return comparable_pairs(*_stored(spark, folder))
 
 
 def picklist_rules_at(spark: SparkSession, folder: str) -> DataFrame:

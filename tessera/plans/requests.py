@@ -60,8 +60,9 @@ def skill_requests(requests: DataFrame, territory: DataFrame, crm_user: DataFram
     users = crm_user.select(F.col("user_id").alias("_uid")).distinct()
     j = (reqs.join(terr, F.lower("territory") == terr["lname"], "left")
          .join(users, F.col("employee") == F.col("_uid"), "left"))
-    is_all = F.upper("skills") == "ALL"
-    is_manager = F.col("skills") == MANAGER_CODE
+    # An empty skills cell is neither, and holds no valid code.
+    is_all = F.coalesce(F.upper("skills") == "ALL", F.lit(False))
+    is_manager = F.coalesce(F.col("skills") == MANAGER_CODE, F.lit(False))
     listed = _int_list(F.col("skills"))
     list_ok = F.coalesce(F.forall(listed, lambda x: x.isNotNull() & (x >= 1) & (x <= 9)), F.lit(False))
     excepts = _int_list(F.col("except_skills"))
@@ -75,7 +76,7 @@ def skill_requests(requests: DataFrame, territory: DataFrame, crm_user: DataFram
                         (~(is_all | is_manager | list_ok), BAD_SKILL_CODE))
     return j.select("file_name", "line_no", "arrived_at", "territory", "employee", "skills", "except_skills",
                     "territory_id", F.col("employee").alias("employee_id"),
-                    F.coalesce(is_manager, F.lit(False)).alias("is_manager"),
+                    is_manager.alias("is_manager"),
                     codes.alias("codes"), reason.alias("reason"))
 
 
@@ -164,9 +165,9 @@ def territories_to_realign(expanded: DataFrame) -> DataFrame:
 
 
 def new_id(prefix: str, *parts) -> Column:
-    """A 15-character id derived from the natural key, so reruns give the same id."""
+    """An id derived from the natural key, so reruns give the same id; the whole hash keeps ids apart at any size."""
     key = F.concat_ws("\u0001", *[F.col(p) if isinstance(p, str) else p for p in parts])
-    return F.concat(F.lit(prefix), F.upper(F.substring(F.sha2(key, 256), 1, 15 - len(prefix))))
+    return F.concat(F.lit(prefix), F.upper(F.sha2(key, 256)))
 
 
 def apply_skill_changes(skill_map: DataFrame, backfill: DataFrame, reassigned: DataFrame) -> DataFrame:
@@ -381,6 +382,17 @@ def run_stamp(ts: Column | None = None) -> Column:
     return F.date_format(ts if ts is not None else F.current_timestamp(), "yyyy-MM-dd_HH-mm-ss")
 
 
+def all_rejects(batch: AlignmentBatch) -> DataFrame:
+    """Rejected request lines, and zip-move targets that no template territory exists for."""
+    return batch.rejects().unionByName(
+        territory_rejects(batch.moves(), batch.created()).select(
+            F.lit("zip").alias("kind"), F.lit(None).cast("string").alias("file_name"),
+            F.lit(None).cast("int").alias("line_no"), "reason", F.lit(None).cast("string").alias("territory"),
+            F.lit(None).cast("string").alias("employee"), F.lit(None).cast("string").alias("skills"),
+            F.lit(None).cast("string").alias("zip"), F.col("name").alias("town"))
+    )
+
+
 def write_alignment_batch(batch: AlignmentBatch, out_dir: str, queue_dir: str, audit_dir: str,
                           stamp: str) -> dict[str, str]:
     """Write the new snapshots, logs, queued owner changes and audit rows of a batch.
@@ -397,13 +409,7 @@ def write_alignment_batch(batch: AlignmentBatch, out_dir: str, queue_dir: str, a
         df.write.mode("overwrite").parquet(f"{base}/{name}")
         paths[name] = f"{base}/{name}"
     batch.managers().write.mode("overwrite").parquet(f"{base}/territory_owner_changes")
-    batch.rejects().unionByName(
-        territory_rejects(batch.moves(), batch.created()).select(
-            F.lit("zip").alias("kind"), F.lit(None).cast("string").alias("file_name"),
-            F.lit(None).cast("int").alias("line_no"), "reason", F.lit(None).cast("string").alias("territory"),
-            F.lit(None).cast("string").alias("employee"), F.lit(None).cast("string").alias("skills"),
-            F.lit(None).cast("string").alias("zip"), F.col("name").alias("town"))
-    ).write.mode("overwrite").parquet(f"{base}/rejects")
+    all_rejects(batch).write.mode("overwrite").parquet(f"{base}/rejects")
     batch.owner_changes().write.mode("append").option("header", True).csv(queue_dir)
     (batch.requests.drop("arrived_at").withColumn("run_stamp", F.lit(stamp))
      .write.mode("append").parquet(audit_dir))

@@ -120,13 +120,12 @@ def route_locations(eligible: DataFrame, skill_map: DataFrame, vertical_skills:
     return picked.withColumn("changed", ~F.col("new_owner_id").eqNullSafe(F.col("old_owner_id")))
 
 
-def multi_territory_locations(eligible: DataFrame, skill_map: DataFrame) -> DataFrame:
-    """Locations routed in more than one territory, with all their territory ids.
+def multi_territory_locations(eligible: DataFrame) -> DataFrame:
+    """Locations eligible in more than one territory, with all their territory ids.
 
     Routing keeps the smallest territory id; this report lists the others so
     the overlap in the postal maps can be fixed at its source."""
-    pairs = routed_pairs(eligible, skill_map)
-    return (pairs.groupBy("location_id")
+    return (eligible.groupBy("location_id")
             .agg(F.sort_array(F.collect_set("territory_id")).alias("territory_ids"))
             .where(F.size("territory_ids") > 1))
 
@@ -186,7 +185,7 @@ def realign_all_owners_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_territory_locations_at(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return multi_territory_locations(territory_locations(t.postal_map, t.erp_link, t.acct_location), t.skill_map)
+    return multi_territory_locations(territory_locations(t.postal_map, t.erp_link, t.acct_location))
 
 
 def apply_realignment_at(spark: SparkSession, folder: str) -> DataFrame:

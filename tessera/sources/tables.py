@@ -69,7 +69,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared columns, in order.
+    """Read ``<folder>/<name>.parquet``: its declared columns, in order, then all others it holds.
 
     Unknown tables are read as stored.  Columns missing from a file come back
     as nulls of the declared type, so jobs never depend on physical layout.
@@ -89,7 +89,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
             cols.append(F.col(src).alias(field.name))
         else:
             cols.append(F.col(src).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    declared = {field.name.lower() for field in schema.fields}
+    return df.select(*cols, *[F.col(f"`{c}`") for c in df.columns if c.lower() not in declared])
 
 
 class Tables:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +15,11 @@ def file_stream(spark: SparkSession, folder: str, archive_dir: str | None = None
     arrived).  The text source has a fixed schema, so nothing is inferred.
     With ``archive_dir`` taken files are moved there after their batch
     commits; otherwise the checkpoint alone keeps them from being read again.
+    Files count whatever their age and subfolder: one may arrive long after
+    newer ones, and the alignment batch queues its changes in subfolders.
     """
     reader = spark.readStream.format("text").option("wholetext", True).option("latestFirst", False)
+    reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
@@ -40,10 +44,18 @@ def run_until_empty(stream: DataFrame, handler, checkpoint_dir: str) -> None:
     q.awaitTermination()
 
 
+def read_if_written(spark: SparkSession, root: str) -> DataFrame | None:
+    """The Parquet table under ``root``, or None if nothing was ever written there."""
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def latest_batch(spark: SparkSession, root: str) -> int | None:
     """Largest batch id written under ``root`` as ``batch_id=<n>`` folders."""
-    try:
-        row = spark.read.parquet(root).agg(F.max("batch_id")).first()
-    except Exception:  # nothing written yet
-        return None
-    return None if row is None or row[0] is None else int(row[0])
+    written = read_if_written(spark, root)
+    last = None if written is None else written.agg(F.max("batch_id")).first()[0]
+    return None if last is None else int(last)

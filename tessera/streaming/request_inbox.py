@@ -6,7 +6,7 @@ sheets, runs the alignment batch against the latest state, and writes
 * ``<out>/state/<table>/batch_id=<n>`` - new postal map, territory and
   skill map snapshots, read by batch n + 1 (batch 0 reads the initial tables);
 * ``<out>/audit/batch_id=<n>`` - every request of the batch with the run
-  stamp of the batch;
+  stamp of the run that took it;
 * the queued owner changes, as CSV files in the queue folder for the owner
   queue stream;
 * rejects and territory-owner changes under ``<out>/batches/batch_id=<n>``.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.plans import requests as RQ
 from tessera.sources.sheets import REQUEST_FOLDER, split_request_sheet
 from tessera.sources.tables import Tables
-from tessera.streaming.files import file_stream, lines_of, run_until_empty
+from tessera.streaming.files import file_stream, lines_of, read_if_written, run_until_empty
 
 STATE_TABLES = ("postal_map", "territory", "skill_map")
 
@@ -42,8 +42,9 @@ def ingest_request_files(spark: SparkSession, requests_dir: str, tables_folder:
             return initial[name]
         return spark.read.parquet(f"{base}/state/{name}/batch_id={batch_id - 1}")
 
+    stamp = datetime.now(timezone.utc).strftime("%Y-%m-%d_%H-%M-%S")
+
     def handle(files: DataFrame, batch_id: int) -> None:
-        stamp = datetime.now(timezone.utc).strftime("%Y-%m-%d_%H-%M-%S")
         lines = lines_of(files, REQUEST_FOLDER)
         reqs = split_request_sheet(lines).cache()
         batch = RQ.AlignmentBatch(reqs, state("territory", batch_id), initial.crm_user, state("postal_map", batch_id),
@@ -52,7 +53,7 @@ def ingest_request_files(spark: SparkSession, requests_dir: str, tables_folder:
                       "skill_map": batch.final_skill_map()}
         for name, df in new_tables.items():
             df.write.mode("overwrite").parquet(f"{base}/state/{name}/batch_id={batch_id}")
-        batch.rejects().write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}/rejects")
+        RQ.all_rejects(batch).write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}/rejects")
         batch.managers().write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}/territory_owner_changes")
         (batch.owner_changes().write.mode("overwrite").option("header", True)
          .csv(f"{queue_dir.rstrip('/')}/batch_id={batch_id}"))
@@ -62,9 +63,8 @@ def ingest_request_files(spark: SparkSession, requests_dir: str, tables_folder:
         reqs.unpersist()
 
     run_until_empty(file_stream(spark, requests_dir, archive_dir, max_files_per_trigger), handle, checkpoint_dir)
-    try:
-        return spark.read.parquet(f"{base}/audit").drop("batch_id")
-    except Exception:  # no sheet was ever taken
-        return spark.createDataFrame([], "kind string, file_name string, line_no int, territory string, "
-                                         "employee string, skills string, except_skills string, zip string, "
-                                         "town string, run_stamp string")
+    audit = read_if_written(spark, f"{base}/audit")
+    if audit is not None:
+        return audit.drop("batch_id")
+    return spark.createDataFrame([], "kind string, file_name string, line_no int, territory string, employee string, "
+                                     "skills string, except_skills string, zip string, town string, run_stamp string")
