@@ -18,7 +18,7 @@ from tessera.session import scratch_path
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    return divergence.judge(docs).where("kept").select(*docs.columns)
+    return divergence.keep_good(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -158,6 +158,16 @@ def judge(docs: DataFrame, limits: Limits = Limits(), text: str = "text", lang:
         "kept", ~F.col("base_failed") & ~F.coalesce(off, F.lit(False)))
 
 
+def keep_good(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with its columns.
+
+    Spark would move a plain filter below the columns it reads and repeat their
+    whole computation in it; it does not move one past a row number.
+    """
+    judged = judge(docs, limits).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(*docs.columns)
+
+
 RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance",
            "base_failed", "kept")
 
