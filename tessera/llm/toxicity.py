@@ -27,11 +27,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read_corpus
+from tessera.llm.tables import read_corpus, words_of
 from tessera.session import cut_lineage
 
 MOST_EXAMPLES = 50_000
-MOST_WORDS = 1_000
+MOST_WORDS = 200
 #: Chi-squared that chance alone hardly ever reaches, even over millions of words.
 TELLING = 40.0
 NEIGHBOURS = 25
@@ -44,10 +44,13 @@ WORD = re.compile(r"[^\W\d_]+")
 def telling_words(examples: DataFrame) -> list[str]:
     """Words of ``examples`` (text, toxic) whose rate differs most between the labels, by chi-squared.
 
-    A word counts once per text, and copies of a text count once, else any word
-    of a much-copied text would seem telling.  At most ``MOST_WORDS``.
+    A word counts once per text.  Texts with the same least shingle hash, which
+    near copies mostly share, count once together, else any word of a much-copied
+    text would seem telling.  At most ``MOST_WORDS``.
     """
-    examples = examples.groupBy(F.sha2("text", 256)).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    examples = examples.withColumn("words", words_of(F.col("text")))
+    least = F.array_min(F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))))
+    examples = examples.groupBy(least.alias("least")).agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
     totals = examples.agg(F.count("*"), F.sum("toxic")).first()
     n, toxic = totals[0], totals[1] or 0
     if not 0 < toxic < n:
