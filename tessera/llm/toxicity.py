@@ -1,8 +1,7 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are compared by the cosine of their TF-IDF vectors over a vocabulary of
-telling words: those that occur in toxic and other examples at clearly
-different rates.  An inverted index keeps each word's examples in blocks with
+telling words: those whose texts are toxic clearly more often than others.  An inverted index keeps each word's examples in blocks with
 the block's greatest weight, so a search skips every block that cannot hold a
 nearer example than those found; its result is exact.  The nearest examples
 vote on the label, weighted by their cosine, and a few votes at the overall
@@ -34,6 +33,9 @@ MOST_EXAMPLES = 50_000
 MOST_WORDS = 200
 #: Chi-squared that chance alone hardly ever reaches, even over millions of words.
 TELLING = 40.0
+#: How many times the usual toxic share the texts with a telling word have at least.  With many examples, chi-squared
+#: alone would pass the common words of a language that is slightly more toxic.
+LIFT = 2.0
 NEIGHBOURS = 25
 BLOCK = 64
 PRIOR_VOTES = 0.5
@@ -62,7 +64,8 @@ def telling_words(examples: DataFrame) -> list[str]:
     spread = expected * (1 - toxic / n) * (1 - (F.col("seen") - 1) / n)
     chi = F.pow(F.col("bad") - expected, F.lit(2.0)) / spread
     # Each expected count must carry the approximation.
-    best = seen.where(F.col("seen") >= 5).withColumn("chi", chi).where(F.col("chi") >= TELLING)
+    best = seen.where(F.col("seen") >= 5).withColumn("chi", chi).where(
+        (F.col("chi") >= TELLING) & (F.col("bad") >= LIFT * expected))
     return sorted(r["word"] for r in best.orderBy(F.desc("chi"), "word").limit(MOST_WORDS).collect())
 
 
