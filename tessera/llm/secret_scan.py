@@ -5,8 +5,8 @@ All rules run as one automaton over the bytes of a batch of texts (see
 each rule's own expression gives the exact spans.  Spans are leftmost and do
 not overlap within a rule; a match whose secret is too short is dropped.
 
-Defined results: a null or empty text has no spans.  Any column of the input
-is kept; ``spans`` is replaced.  Texts of any length are scanned whole.
+Defined results: a null or empty text has no spans and stays as it is.  Any
+column of the input is kept; ``find_secrets`` replaces ``spans``.  Texts of any length are scanned whole.
 """
 
 from __future__ import annotations
@@ -66,22 +66,38 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def _code_points(block: np.ndarray, places: set[int]) -> dict[int, int]:
+    """How many code points of the UTF-8 bytes lie before each of ``places``, in one pass."""
+    before, total, last = {}, 0, 0
+    for place in sorted(places):
+        total += int(np.count_nonzero((block[last:place] & 0xC0) != 0x80))
+        before[place], last = total, place
+    return before
+
+
 def scan_texts(texts: list[bytes], rules: tuple[Rule, ...], automaton) -> list[list[tuple[str, int, int]]]:
     """Spans of each text as (kind, start, end) in code points, by start and then in rule order."""
-    spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
     compiled = [re.compile(r.pattern.encode()) for r in rules]
     for first, last in _blocks(texts):
         joined = b"\n".join(texts[first:last])
         block = np.frombuffer(joined, np.uint8)
         begins = np.cumsum([0] + [len(t) + 1 for t in texts[first:last]])
+        found = []
         for start, stop in automaton.hit_pieces(block):
             for order, (rule, pattern) in enumerate(zip(rules, compiled, strict=True)):
                 for match in pattern.finditer(joined, start, stop):
                     if match.end(rule.group) - match.start(rule.group) >= rule.length:
                         text = int(np.searchsorted(begins, match.start(), side="right")) - 1
-                        before = joined[begins[text]:match.start()].decode("utf-8", "replace")
-                        spans[first + text].append((len(before), order, len(before) + len(match[0])))
-    return [[(rules[order].kind, start, end) for start, order, end in sorted(found)] for found in spans]
+                        found.append((text, int(begins[text]), match.start(), order, match.end()))
+        before = _code_points(block, {place for _, begin, start, _, end in found for place in (begin, start, end)})
+        for text, begin, start, order, end in sorted(found):
+            spans[first + text].append((rules[order].kind, before[start] - before[begin], before[end] - before[begin]))
+    return spans
+
+
+def _encoded(texts: pd.Series) -> list[bytes]:
+    return [(t or "").encode("utf-8", "replace") for t in texts]
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -91,28 +107,34 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     @F.pandas_udf(SPANS)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            texts = [(t or "").encode("utf-8", "replace") for t in batch]
-            found = scan_texts(texts, rules, automaton.value)
+            found = scan_texts(_encoded(batch), rules, automaton.value)
             yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in spans] for spans in found], dtype=object)
 
     return docs.withColumn("spans", scan(F.col(text)))
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
+def _covered(text: str | None, spans: list[tuple[str, int, int]], mask: str) -> str | None:
+    if not spans:
+        return text
+    parts, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping spans share one mask."""
-    found = find_secrets(docs, text)
-    # Spans come by start: (text so far, place reached) grows over them.
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.greatest(span["start"] - state["at"], F.lit(0)).cast("int")
-        ahead = F.substring(F.col(text), (state["at"] + 1).cast("int"), gap)
-        return F.struct(F.when(span["start"] >= state["at"], F.concat(state["done"], ahead, F.lit(mask)))
-                        .otherwise(state["done"]).alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
-
-    rest = F.aggregate("spans", start, step, lambda s: F.concat(
-        s["done"], F.substring(F.col(text), (s["at"] + 1).cast("int"), F.length(text))))
-    return found.withColumn(text, F.when(F.size("spans") > 0, rest).otherwise(F.col(text))).drop("spans")
+    automaton = docs.sparkSession.sparkContext.broadcast(compile_rules([r.sure for r in rules]))
+
+    @F.pandas_udf("string")
+    def cover(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            found = scan_texts(_encoded(batch), rules, automaton.value)
+            yield pd.Series([_covered(t, spans, mask) for t, spans in zip(batch, found, strict=True)], dtype=object)
+
+    return docs.withColumn(text, cover(F.col(text)))
 
 
 def _listed(spans: Column) -> Column:

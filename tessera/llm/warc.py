@@ -7,7 +7,8 @@ it.  Files go through Spark's own writers and readers, so any file system that
 the cluster shares will do.  A task keeps one archive in memory when it reads;
 an archive is as large as the partition that wrote it.
 
-Defined results: a null page has an empty payload.  A record whose headers,
+Defined results: a null page has an empty payload.  A page without an id gets
+no record, since ids name the records; rows with equal ids get one each.  A record whose headers,
 length or digest don't agree is returned with the reason in ``problem``.
 """
 
@@ -142,10 +143,11 @@ def parse_record(record: bytes) -> tuple:
 def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) -> None:
     """Writes ``pages`` (page_id, url, html) to new archives under ``path``."""
     html = F.coalesce(F.col("html"), F.lit(""))
-    sums = pages.select("page_id", F.sha1(html.cast("binary")).alias("sum"), F.octet_length(html).alias("size"))
+    pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sum"))
+    sums = pages.select("page_id", "sum", F.octet_length(html).alias("size"))
     newest = sums.groupBy("sum").agg(F.max("page_id").alias("response"))
     # Only ids meet on the checksum, which many pages may share; the pages themselves are dealt by id.
-    stored = sums.join(newest, "sum").select("page_id", F.when(
+    stored = sums.join(newest, "sum").select("page_id", "sum", F.when(
         F.col("size") >= least_revisit_bytes, F.col("response")).otherwise(F.col("page_id")).alias("response"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,7 +156,9 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
         for frame in pack_frames(records):
             yield pd.DataFrame({"frame": [frame]})
 
-    frames = pages.select("page_id", "url", "html").join(stored.distinct(), "page_id").mapInPandas(pack, "frame binary")
+    # Rows with equal ids may differ in their pages, so the checksum belongs to the key.
+    frames = (pages.join(stored.distinct(), ["page_id", "sum"]).select("page_id", "url", "html", "response")
+              .mapInPandas(pack, "frame binary"))
     frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME.decode("ascii")).text(path)
 
 
