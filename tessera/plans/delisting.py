@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.postal import blank_to_null, zip_base
-from tessera.operators.relational import keep_latest
 from tessera.plans import territory as TR
+from tessera.session import cut_lineage
 from tessera.sources.tables import Tables
 
 NATIONAL_ACCOUNT = "National Account"
@@ -143,23 +144,28 @@ class Delisting:
     def selected(self) -> DataFrame:
         return select_delisted(self.t.erp_link, self.t.acct_location, self.params, self.manager)
 
+    @cached_property
+    def links(self) -> DataFrame:
+        """The selected links, found once for all parts of the run."""
+        return cut_lineage(self.selected())
+
     def reps(self) -> DataFrame:
         t = self.t
-        return resolve_territory_rep(self.selected(), t.acct_location, t.postal_map, t.territory, t.skill_map)
+        return resolve_territory_rep(self.links, t.acct_location, t.postal_map, t.territory, t.skill_map)
 
     def reclassified(self) -> DataFrame:
-        return reclassify_delisted(self.selected())
+        return reclassify_delisted(self.links)
 
     def removed_members(self) -> DataFrame:
-        return remove_team_members(self.selected(), self.t.account_team, self.manager)
+        return remove_team_members(self.links, self.t.account_team, self.manager)
 
     def realignment(self) -> DataFrame:
         t = self.t
-        return realign_after_delisting(self.selected(), self.reps(), t.erp_link, t.acct_location,
+        return realign_after_delisting(self.links, self.reps(), t.erp_link, t.acct_location,
                                        t.postal_map, t.skill_map)
 
     def report(self) -> DataFrame:
-        sel = self.selected().select("link_id", "account_id", "erp_account_id")
+        sel = self.links.select("link_id", "account_id", "erp_account_id")
         recl = self.reclassified().select(F.col("erp_account_id").alias("_racc"), F.lit(True).alias("_r"))
         removed = (self.removed_members().groupBy("account_id").agg(F.count("*").alias("_n"))
                    .withColumnRenamed("account_id", "_tacc"))
@@ -178,15 +184,15 @@ class Delisting:
         realignment runs only when asked."""
         base = out_dir.rstrip("/")
         recl = self.reclassified().checkpoint(eager=True)
-        apply_reclassification(self.t.erp_link, recl).write.mode("overwrite").parquet(f"{base}/erp_link")
+        apply_reclassification(self.t.erp_link, recl).write.parquet(f"{base}/erp_link")
         removed = self.removed_members().checkpoint(eager=True)
         (self.t.account_team.join(removed.select("member_id"), "member_id", "left_anti")
-         .write.mode("overwrite").parquet(f"{base}/account_team"))
-        self.report().write.mode("overwrite").parquet(f"{base}/delisting_report")
+         .write.parquet(f"{base}/account_team"))
+        self.report().write.parquet(f"{base}/delisting_report")
         out = {"erp_link": f"{base}/erp_link", "account_team": f"{base}/account_team",
                "report": f"{base}/delisting_report"}
         if realign:
-            self.realignment().write.mode("overwrite").parquet(f"{base}/realignment")
+            self.realignment().write.parquet(f"{base}/realignment")
             out["realignment"] = f"{base}/realignment"
         return out
 

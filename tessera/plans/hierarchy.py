@@ -90,9 +90,9 @@ def _distances(spark: SparkSession, folder: str) -> DataFrame:
 def write_role_audit(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Write the per-user distance table and the counts."""
     base = out_dir.rstrip("/")
-    _distances(spark, folder).write.mode("overwrite").parquet(f"{base}/manager_distance")
+    _distances(spark, folder).write.parquet(f"{base}/manager_distance")
     stored = spark.read.parquet(f"{base}/manager_distance")
-    role_hierarchy_audit(stored).write.mode("overwrite").parquet(f"{base}/role_hierarchy_audit")
+    role_hierarchy_audit(stored).write.parquet(f"{base}/role_hierarchy_audit")
     return {"distances": f"{base}/manager_distance", "counts": f"{base}/role_hierarchy_audit"}
 
 

@@ -250,11 +250,11 @@ def write_reconciliation(spark: SparkSession, folder: str, out_dir: str, k: int
     fm, src, tgt = t.field_mapping, t.legacy_account, t.migrated_account
     pairs = field_pairs(fm, src, tgt)
     base = out_dir.rstrip("/")
-    missing_fields(*_stored(spark, folder)).write.mode("overwrite").parquet(f"{base}/missing_fields")
+    missing_fields(*_stored(spark, folder)).write.parquet(f"{base}/missing_fields")
     mism = field_mismatches(compare_side_by_side(fm, src, tgt, pairs=pairs), pairs)
-    mism.write.mode("overwrite").parquet(f"{base}/field_mismatches")
+    mism.write.parquet(f"{base}/field_mismatches")
     stored = spark.read.parquet(f"{base}/field_mismatches")
-    mismatch_summary(stored, k).write.mode("overwrite").parquet(f"{base}/mismatch_summary")
+    mismatch_summary(stored, k).write.parquet(f"{base}/mismatch_summary")
     return {"missing_fields": f"{base}/missing_fields", "field_mismatches": f"{base}/field_mismatches",
             "mismatch_summary": f"{base}/mismatch_summary"}
 

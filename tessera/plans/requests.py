@@ -406,10 +406,10 @@ def write_alignment_batch(batch: AlignmentBatch, out_dir: str, queue_dir: str, a
     paths = {}
     for name, df in (("postal_map", batch.new_postal_map()), ("territory", batch.new_territory()),
                      ("skill_map", batch.final_skill_map())):
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.parquet(f"{base}/{name}")
         paths[name] = f"{base}/{name}"
-    batch.managers().write.mode("overwrite").parquet(f"{base}/territory_owner_changes")
-    all_rejects(batch).write.mode("overwrite").parquet(f"{base}/rejects")
+    batch.managers().write.parquet(f"{base}/territory_owner_changes")
+    all_rejects(batch).write.parquet(f"{base}/rejects")
     batch.owner_changes().write.mode("append").option("header", True).csv(queue_dir)
     (batch.requests.drop("arrived_at").withColumn("run_stamp", F.lit(stamp))
      .write.mode("append").parquet(audit_dir))

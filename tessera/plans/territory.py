@@ -160,7 +160,7 @@ def write_realignment(spark: SparkSession, folder: str, out_dir: str) -> dict[st
     log = f"{out_dir.rstrip('/')}/owner_change_log"
     if snap.rstrip("/") == f"{folder.rstrip('/')}/acct_location.parquet":
         raise ValueError("the new snapshot must not overwrite the table it is read from")
-    apply_owner_changes(t.acct_location, changes).write.mode("overwrite").parquet(snap)
+    apply_owner_changes(t.acct_location, changes).write.parquet(snap)
     changes.select("location_id", "old_owner_id", "new_owner_id", "territory_id", "skill_code") \
         .write.mode("append").parquet(log)
     return {"snapshot": snap, "change_log": log}
