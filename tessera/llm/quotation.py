@@ -21,18 +21,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.llm.tables import stored
 
 MARKS = r"^(?:[ \t]*>)+"
 
 
-def _level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[ \t]", ""))
-
-
-def _normal(line: Column) -> Column:
-    """Normalised text of a line, without its quote marks; empty if nothing is left."""
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"[^\p{L}\p{N}]+", " "))
+def _lines(text: Column) -> Column:
+    """(level, said) of every line that has letters or digits; said is the hash of its normalised text without quote marks."""
+    marked = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), F.regexp_extract(x, MARKS, 0).alias("marks")))
+    plain = F.transform(marked, lambda x: F.struct(
+        F.length(F.translate(x["marks"], " \t", "")).alias("level"),
+        F.trim(F.regexp_replace(F.lower(F.substr(x["line"], F.length(x["marks"]) + 1)), r"[^\p{L}\p{N}]+", " ")).alias("said")))
+    return F.transform(F.filter(plain, lambda x: x["said"] != ""),
+                       lambda x: F.struct(x["level"].alias("level"), F.xxhash64(x["said"]).alias("said")))
 
 
 def own_text(text: Column) -> Column:
@@ -42,40 +43,43 @@ def own_text(text: Column) -> Column:
 
 
 def answered(messages: DataFrame) -> DataFrame:
-    """(thread_id, turn, reply_to) of every message that quotes an earlier one of its thread."""
-    lines = messages.select("thread_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("thread_id", "turn", _level(F.col("line")).alias("level"), _normal(F.col("line")).alias("said"))
-    lines = lines.where("said != ''").withColumn("said", F.sha2("said", 256))
+    """(thread_id, turn, reply_to) of every message that quotes an earlier one of its thread, from each message's ``lines``."""
+    lines = messages.select("thread_id", "turn", F.inline("lines"))
     # One author per passage: a phrase that thousands repeat leads to its first use only.
     written = lines.where("level = 0").groupBy("thread_id", "said").agg(F.min("turn").alias("reply_to"))
-    quoted = lines.where("level > 0").groupBy("thread_id", "turn", "level", "said").agg(F.count("*").alias("lines"))
-    votes = (quoted.join(written, ["thread_id", "said"]).where("reply_to < turn")
-             .groupBy("thread_id", "turn", "level", "reply_to").agg(F.sum("lines").alias("lines")))
+    votes = (lines.where("level > 0").join(written, ["thread_id", "said"]).where("reply_to < turn")
+             .groupBy("thread_id", "turn", "level", "reply_to").agg(F.count("*").alias("lines")))
     return votes.groupBy("thread_id", "turn").agg(
         F.max_by("reply_to", F.struct(-F.col("level"), "lines", "reply_to")).alias("reply_to"))
 
 
 def reply_order(links: DataFrame) -> DataFrame:
-    """(thread_id, turn, root, depth) of every message in ``links``.
+    """``links`` with the root of every message's chain of replies and its depth below it.
 
     Each round joins a message to the message that its known chain ends in, so
     the chains double in length; a reply follows what it answers, so they end.
+    Chains that have reached their root take no part in further rounds but as
+    an end for others.
     """
-    chains = cut_lineage(links.select("thread_id", "turn", F.col("reply_to").alias("root"), F.lit(1).alias("depth"),
-                                      F.lit(True).alias("grew")))
-    while not chains.where("grew").isEmpty():
-        further = chains.select("thread_id", F.col("turn").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        chains = cut_lineage(chains.join(further, ["thread_id", "root"], "left").select(
-            "thread_id", "turn", F.coalesce("above", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("grew")))
-    return chains.drop("grew")
+    growing = links.select("*", F.col("reply_to").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("ended"))
+    ended = growing.where("ended")
+    while not growing.isEmpty():
+        further = ended.unionByName(growing).select(
+            "thread_id", F.col("turn").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"),
+            F.col("ended").alias("last"))
+        longer = stored(growing.join(further, ["thread_id", "root"], "left").select(
+            "thread_id", "turn", "reply_to", F.coalesce("above", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("last", F.lit(True)).alias("ended")))
+        ended, growing = ended.unionByName(longer.where("ended")), longer.where(~F.col("ended"))
+    return ended.drop("ended")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``messages`` (thread_id, turn, role, text) without quotes, with reply_to, root and depth."""
-    messages = messages.select("thread_id", "turn", "role", "text")
-    links = cut_lineage(answered(messages))
-    placed = links.join(reply_order(links), ["thread_id", "turn"])
-    return messages.join(placed, ["thread_id", "turn"], "left").select(
-        "thread_id", "turn", "role", own_text(F.col("text")).alias("text"), "reply_to",
+    # Quoted text is read once; only hashes of lines and the messages' own text go on.
+    messages = stored(messages.select("thread_id", "turn", "role", own_text(F.col("text")).alias("text"),
+                                      _lines(F.col("text")).alias("lines")))
+    placed = reply_order(stored(answered(messages)))
+    return messages.drop("lines").join(placed, ["thread_id", "turn"], "left").select(
+        "thread_id", "turn", "role", "text", "reply_to",
         F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))
