@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.functions.postal import normalize_zip, zip_well_formed
-from tessera.operators.forest import grow_forest, predict_forest
+from tessera.operators.forest import grow_forest, predict_forest, tree_keys
 from tessera.plans import reconcile, requests, territory
 from tessera.sources.tables import SCHEMAS, read_table
 from tessera.streaming.owner_queue import drain_owner_queue
@@ -81,5 +81,5 @@ def test_forest_splits_adjacent_numbers():
     higher = np.nextafter(high, 2)
     x = np.array([[low], [high], [higher]] * 5)
     y = np.array([0.0, 1.0, 2.0] * 5)
-    found = predict_forest(grow_forest(x, y, 50, 1, np.random.default_rng(1)), x[:3]).mean(axis=0)
+    found = predict_forest(grow_forest(x, y, tree_keys(1, 1, 0, 50), 1), x[:3]).mean(axis=0)
     assert found[0] < found[1] < found[2]
