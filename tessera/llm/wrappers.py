@@ -140,7 +140,7 @@ def align(wrapper: list[tuple[str, bool]], stream: list[str]) -> list[tuple[str,
 
 
 def judge_slots(wrapper: list[tuple[str, bool]], text: dict[str, int], links: dict[str, int]) -> dict[str, bool]:
-    """For the path of every text slot of the wrapper: is it part of the article?"""
+    """For the path of every text slot of the wrapper: can it be part of an article?"""
     path: list[str] = []
     slots: dict[str, None] = {}
     for token, _ in wrapper:
@@ -155,16 +155,19 @@ def judge_slots(wrapper: list[tuple[str, bool]], text: dict[str, int], links: di
     paths = dict.fromkeys([*slots, *text])
     def aside(path: str) -> bool:
         return any(x.partition(".")[0] in ASIDE or ASIDE_NAMES.search(x.partition(".")[2]) for x in path.split("/") if x)
-    fit = [p for p in paths if p and not aside(p) and links.get(p, 0) <= MOST_LINK_TEXT * text.get(p, 0)]
+    return {p: bool(p) and not aside(p) and links.get(p, 0) <= MOST_LINK_TEXT * text.get(p, 0) for p in paths}
+
+
+def article_paths(fit: list[str]) -> set[str]:
+    """Of one page's fit text paths, those inside its main element; all where the page's template has none."""
     for main in ("article", "main"):
-        if inside := [p for p in fit if any(x.partition(".")[0] == main for x in p.split("/"))]:
-            fit = inside
-            break
-    return {p: p in set(fit) for p in paths}
+        if inside := {p for p in fit if any(x.partition(".")[0] == main for x in p.split("/"))}:
+            return inside
+    return set(fit)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper): the wrapper's slots as JSON, from path to whether it is part of the article."""
+    """(host, wrapper): the wrapper's slots as JSON, from path to whether it can be part of an article."""
     def streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[tuple[str, str], dict[str, list[int]]] = {}
         for batch in batches:
@@ -204,7 +207,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for html, slots in zip(page, wrapper, strict=True):
             if slots not in known:
                 known[slots] = json.loads(slots)
-            out.append(" ".join(text for path, text, _ in page_stream(html)[1] if known[slots].get(path)))
+            texts = page_stream(html)[1]
+            # Templates of one host mark their articles differently, so each page's own elements decide.
+            article = article_paths([path for path, _, _ in texts if known[slots].get(path)])
+            out.append(" ".join(text for path, text, _ in texts if path in article))
         return pd.Series(out, dtype=object)
 
     return wrapped.select("page_id", "url", read("html", "wrapper").alias("text"))
