@@ -24,6 +24,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,17 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mar
 #: Elements that a new block of the same kind closes.
 IMPLIED = frozenset("p li dt dd tr td th option".split())
 ASIDE = frozenset("nav header footer aside form menu dialog button fieldset figure head".split())
+_GUESTS = r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|disqus|widget|related|recommended"
+_END = r"(?:$|[\s_-])"
+#: ``with-sidebar`` and the like name a layout, not a sidebar.
+_START = r"(?<![\s_-]with)(?<![\s_-]has)(?<![\s_-]no)[\s_-]"
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|"
-    r"newsletter|subscribe|signup|login|search|sidebar|side|widget|related|recommended|share|social|nav\w*|menu|breadcrumbs?|"
-    r"pagination|pager|footer|header|masthead|toolbar|skip|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    rf"{_START}(?:{_GUESTS}|banner|cookies?|consent|notice|alert|popup|modal|"
+    r"newsletter|subscribe|signup|login|search|sidebar|side|share|social|nav\w*|menu|breadcrumbs?|"
+    rf"pagination|pager|footer|header|masthead|toolbar|skip|complementary|contentinfo){_END}", re.I)
+#: Names of what never holds a page's own article, and of articles that are not the page's own.
+GUEST_NAMES = re.compile(rf"{_START}(?:{_GUESTS}){_END}", re.I)
+GUEST_ARTICLE = re.compile(rf"(?:{_GUESTS}){_END}", re.I)
 MOST_LINK_TEXT = 0.6
 SLOT = "#"
 
@@ -153,17 +161,49 @@ def judge_slots(wrapper: list[tuple[str, bool]], text: dict[str, int], links: di
             path.append(bare[1:-1])
     # Optional parts from different streams may leave paths that no page has, and miss some; pages name theirs.
     paths = dict.fromkeys([*slots, *text])
-    def aside(path: str) -> bool:
-        return any(x.partition(".")[0] in ASIDE or ASIDE_NAMES.search(x.partition(".")[2]) for x in path.split("/") if x)
-    return {p: bool(p) and not aside(p) and links.get(p, 0) <= MOST_LINK_TEXT * text.get(p, 0) for p in paths}
+    return {p: bool(p) and links.get(p, 0) <= MOST_LINK_TEXT * text.get(p, 0) for p in paths}
 
 
-def article_paths(fit: list[str]) -> set[str]:
-    """Of one page's fit text paths, those inside its main element; all where the page's template has none."""
-    for main in ("article", "main"):
-        if inside := {p for p in fit if any(x.partition(".")[0] == main for x in p.split("/"))}:
-            return inside
-    return set(fit)
+@lru_cache(100_000)
+def _surrounds(element: str, outer: bool) -> bool:
+    """Is it an element around the article?  ``outer``: no article holds it."""
+    tag, _, names = element.partition(".")
+    if tag in ("html", "body", "main"):
+        return False
+    if tag == "article" and outer:
+        # Other names of an article tell its topic or layout.
+        return GUEST_ARTICLE.match(names) is not None
+    return tag in ASIDE or ASIDE_NAMES.search(" " + names) is not None
+
+
+def article_paths(sizes: dict[str, int]) -> set[str]:
+    """Of one page's text paths (with their text's length) without those of links, the ones of its article.
+
+    Names such as ``sidebar`` mark surroundings, but on an element that holds
+    the article they tell how the page is laid out.
+    """
+    clean: dict[str, list[str]] = {"article": [], "main": [], "": []}
+    laid_out: dict[int, list[str]] = {}
+    for path in sizes:
+        elements = path.split("/")
+        tags = [x.partition(".")[0] for x in elements]
+        first = tags.index("article") if "article" in tags else len(tags)
+        around = [x for i, x in enumerate(elements) if _surrounds(x, i <= first)]
+        kind = "article" if "article" in tags else "main" if "main" in tags else ""
+        if not around:
+            clean[kind].append(path)
+        elif kind:
+            start = tags.index(kind)
+            above = [x for x in elements[:start] if _surrounds(x, True)]
+            if len(above) == len(around) and not any(
+                    x.partition(".")[0] in ASIDE - {"form"} or GUEST_NAMES.search(" " + x.partition(".")[2]) for x in above):
+                laid_out.setdefault(len(above), []).append(path)
+    best = clean["article"] or clean["main"] or clean[""]
+    if laid_out and not clean["article"]:
+        # The article lies in the fewest such elements; cards in a real sidebar lie deeper, or are shorter than the text.
+        held = laid_out[min(laid_out)]
+        best = max(held, best, key=lambda x: sum(map(sizes.__getitem__, x)))
+    return set(best)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -209,7 +249,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 known[slots] = json.loads(slots)
             texts = page_stream(html)[1]
             # Templates of one host mark their articles differently, so each page's own elements decide.
-            article = article_paths([path for path, _, _ in texts if known[slots].get(path)])
+            sizes: dict[str, int] = {}
+            for path, text, _ in texts:
+                if known[slots].get(path):
+                    sizes[path] = sizes.get(path, 0) + len(text)
+            article = article_paths(sizes)
             out.append(" ".join(text for path, text, _ in texts if path in article))
         return pd.Series(out, dtype=object)
 
