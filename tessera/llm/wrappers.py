@@ -1,16 +1,19 @@
 """Main text of web pages by wrappers that are inferred from each site's pages.
 
-The pages of a host come from a few templates.  Each page becomes a stream of
-tags and text slots.  Neighbouring groups of equal shape fold into one
-repeated group, so pages of one template mostly have equal streams.  The
-host's distinct streams are then aligned one after another: what all share
-stays, and what only some have becomes optional.  The result is a regular
-expression without unions, the wrapper.  Each of its text slots is judged once
-for the host: by the elements around it, and by how much of the host's text in
-it is link text.  A page is read through its host's wrapper.
-
-Streams are counted where the pages lie, so only distinct ones travel, however
-many pages a host has.
+The pages of a host come from a few templates.  Each page becomes a sequence of
+text slots, each known by the elements around it.  Neighbouring groups of equal
+shape fold into one repeated group, so pages of one template mostly have equal
+sequences.  The host's distinct sequences are then aligned, a bounded group of
+them at a time, until one is left: what they share stays once, and what only
+some have becomes optional.  The result is a regular expression without unions,
+the wrapper, and every page is read through it.
+
+A slot whose text is the same on all pages is part of the template.  One whose
+text varies is content, unless most of it is link text.  Of the content, the
+elements of each template tell what belongs to the article.
+
+Pages are parsed once, and only their texts go on.  Slots are counted where the
+pages lie, so only distinct sequences travel, however many pages a host has.
 
 Defined results: a null or empty page, or one without an article, has an empty
 text.  A page without a host gets a wrapper with the others of its kind.
@@ -19,18 +22,17 @@ text.  A page without a host gets a wrapper with the others of its kind.
 from __future__ import annotations
 
 import html as references
-import json
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read_corpus
+from tessera.llm.tables import read_corpus, stored
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
@@ -55,6 +57,10 @@ ASIDE_NAMES = re.compile(
 GUEST_NAMES = re.compile(rf"{_START}(?:{_GUESTS}){_END}", re.I)
 GUEST_ARTICLE = re.compile(rf"(?:{_GUESTS}){_END}", re.I)
 MOST_LINK_TEXT = 0.6
+#: On fewer different pages, equal texts may be chance.
+TEMPLATE_PAGES = 5
+#: Wrappers that one task aligns at a time.
+GROUP = 16
 SLOT = "#"
 
 
@@ -104,7 +110,7 @@ def page_stream(page: str | None) -> tuple[list[str], list[tuple[str, str, bool]
             continue
         if name in IMPLIED and open_ and open_[-1].split(".")[0] == name:
             tokens.append(f"/{open_.pop()}")
-        marks = " ".join("".join(x) for x in NAMES.findall(match[4])).replace("/", " ")
+        marks = " ".join(" ".join("".join(x) for x in NAMES.findall(match[4])).replace("/", " ").split())
         open_.append(f"{name}.{marks}" if marks else name)
         tokens.append(open_[-1])
     flush()
@@ -112,56 +118,45 @@ def page_stream(page: str | None) -> tuple[list[str], list[tuple[str, str, bool]
     return tokens, slots
 
 
-def fold(tokens: list[str]) -> list[str]:
-    """Elements of equal shape that follow each other become one repeated group, written ``(...)+``."""
-    stack: list[list[str]] = [[]]
+def fold(tokens: list[str]) -> list[list[int]]:
+    """The texts (by number) of each slot, where elements of equal shape that follow each other are one repeated group."""
+    stack: list[list[tuple[str, list[list[int]]]]] = [[]]
+    texts = 0
     for token in tokens:
-        if token.startswith("/"):
+        if token == SLOT:
+            shape, slots = SLOT, [[texts]]
+            texts += 1
+        elif token.startswith("/"):
             inner = stack.pop()
-            shape = f"<{token[1:]}>{''.join(inner)}</>"
-            last = stack[-1][-1] if stack[-1] else ""
-            if last in (shape, f"({shape})+"):
-                stack[-1][-1] = f"({shape})+"
-            else:
-                stack[-1].append(shape)
-        elif token == SLOT:
-            if not stack[-1] or stack[-1][-1] != SLOT:
-                stack[-1].append(SLOT)
+            shape, slots = f"<{token[1:]}>{''.join(x for x, _ in inner)}</>", [slot for _, held in inner for slot in held]
         else:
             stack.append([])
-    return re.findall(r"\(?<[^<>]*>|</>(?:\)\+)?|#", "".join(stack[0]))
-
-
-def align(wrapper: list[tuple[str, bool]], stream: list[str]) -> list[tuple[str, bool]]:
-    """The wrapper of (token, optional) that also matches ``stream``."""
-    plain = [token.strip("()+") for token, _ in wrapper]
-    other = [token.strip("()+") for token in stream]
-    out: list[tuple[str, bool]] = []
-    for kind, a, b, c, d in SequenceMatcher(None, plain, other, autojunk=False).get_opcodes():
-        if kind == "equal":
-            # A group that repeats in either may repeat.
-            out.extend((max(w, t, key=len), o) for (w, o), t in zip(wrapper[a:b], stream[c:d], strict=True))
+            continue
+        if stack[-1] and stack[-1][-1][0] == shape:
+            for slot, more in zip(stack[-1][-1][1], slots, strict=True):
+                slot.extend(more)
         else:
-            out.extend((token, True) for token, _ in wrapper[a:b])
-            out.extend((token, True) for token in stream[c:d])
+            stack[-1].append((shape, slots))
+    return [slot for _, held in stack[0] for slot in held]
+
+
+def align(wrapper: list[str], other: list[str]) -> list[str]:
+    """The wrapper that matches all that either matches: shared slots once, the others in order."""
+    out: list[str] = []
+    for kind, a, b, c, d in SequenceMatcher(None, wrapper, other, autojunk=False).get_opcodes():
+        out.extend(wrapper[a:b])
+        if kind != "equal":
+            out.extend(other[c:d])
     return out
 
 
-def judge_slots(wrapper: list[tuple[str, bool]], text: dict[str, int], links: dict[str, int]) -> dict[str, bool]:
-    """For the path of every text slot of the wrapper: can it be part of an article?"""
-    path: list[str] = []
-    slots: dict[str, None] = {}
-    for token, _ in wrapper:
-        bare = token.strip("()+")
-        if bare == SLOT:
-            slots["/".join(path)] = None
-        elif bare == "</>":
-            del path[-1:]
-        else:
-            path.append(bare[1:-1])
-    # Optional parts from different streams may leave paths that no page has, and miss some; pages name theirs.
-    paths = dict.fromkeys([*slots, *text])
-    return {p: bool(p) and links.get(p, 0) <= MOST_LINK_TEXT * text.get(p, 0) for p in paths}
+def match(wrapper: list[str], slots: list[str]) -> list[int]:
+    """The place in the wrapper of each of a page's slots; slots that the page lacks are skipped."""
+    places, at = [], -1
+    for slot in slots:
+        at = wrapper.index(slot, at + 1)
+        places.append(at)
+    return places
 
 
 @lru_cache(100_000)
@@ -206,58 +201,94 @@ def article_paths(sizes: dict[str, int]) -> set[str]:
     return set(best)
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper): the wrapper's slots as JSON, from path to whether it can be part of an article."""
-    def streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[tuple[str, str], dict[str, list[int]]] = {}
-        for batch in batches:
-            for host, page in zip(batch["host"], batch["html"], strict=True):
-                tokens, slots = page_stream(page)
-                sizes = found.setdefault((host, "\n".join(fold(tokens))), defaultdict(lambda: [0, 0]))
-                for path, text, linked in slots:
-                    sizes[path][0] += len(text)
-                    sizes[path][1] += len(text) * linked
-        rows = [(h, s, p, a, b) for (h, s), sizes in found.items() for p, (a, b) in (sizes or {"": (0, 0)}).items()]
-        yield pd.DataFrame(rows, columns=["host", "stream", "path", "size", "links"])
-
-    def wrap(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper: list[tuple[str, bool]] = []
-        for i, stream in enumerate(sorted(group["stream"].unique(), key=lambda s: (-len(s), s))):
-            parts = stream.split("\n") if stream else []
-            wrapper = align(wrapper, parts) if i else [(t, False) for t in parts]
-        sizes = group.groupby("path")[["size", "links"]].sum()
-        slots = judge_slots(wrapper, sizes["size"].to_dict(), sizes["links"].to_dict())
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(slots)]})
-
-    counted = pages.select("host", "html").mapInPandas(streams, "host string, stream string, path string, size long, links long")
-    distinct = counted.groupBy("host", "stream", "path").agg(F.sum("size").alias("size"), F.sum("links").alias("links"))
-    return distinct.groupBy("host").applyInPandas(wrap, "host string, wrapper string")
-
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """page_id, url and host with the page's ``slots`` (paths), its ``texts`` (one per line) and the slot of each (``places``).
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, url, html) with the main ``text`` in place of html."""
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    wrapped = pages.join(infer_wrappers(pages), "host", "left")
-
-    @F.pandas_udf("string")
-    def read(page: pd.Series, wrapper: pd.Series) -> pd.Series:
-        known: dict[str, dict[str, bool]] = {}
+    ``digests``, ``sizes`` and ``links`` have the checksum, the length and the length of link text of each slot's text.
+    """
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for page in batch.pop("html"):
+                tokens, texts = page_stream(page)
+                folded = fold(tokens)
+                places = [0] * len(texts)
+                for i, slot in enumerate(folded):
+                    for k in slot:
+                        places[k] = i
+                joined = ["\n".join(texts[k][1] for k in slot) for slot in folded]
+                rows.append((
+                    [texts[slot[0]][0] for slot in folded], "\n".join(x for _, x, _ in texts), places,
+                    [int.from_bytes(blake2b(x.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for x in joined],
+                    [sum(len(texts[k][1]) for k in slot) for slot in folded],
+                    [sum(len(texts[k][1]) for k in slot if texts[k][2]) for slot in folded]))
+            parsed = pd.DataFrame(rows, columns=["slots", "texts", "places", "digests", "sizes", "links"], index=batch.index)
+            yield pd.concat([batch, parsed], axis=1)
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != "html")
+    return pages.mapInPandas(parse, f"{kept}, slots array<string>, texts string, places array<int>, digests array<long>, "
+                                    "sizes array<long>, links array<long>")
+
+
+def infer_wrappers(templates: DataFrame) -> DataFrame:
+    """(host, wrapper) from the distinct ``slots`` of every host's pages, aligned in a tree of groups of about ``GROUP``."""
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        found = sorted(map(list, group["wrapper"]), key=lambda x: (-len(x), x))
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [reduce(align, found)]})
+
+    wrappers = templates.select("host", F.col("slots").alias("wrapper"))
+    while True:
+        counts = wrappers.groupBy("host").agg(F.count("*").alias("n"))
+        if (counts.agg(F.max("n")).first()[0] or 0) <= 1:
+            return wrappers
+        dealt = wrappers.join(counts, "host").withColumn("part", F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("n") / GROUP)))
+        wrappers = stored(dealt.groupBy("host", "part").applyInPandas(merge, "host string, wrapper array<string>"))
+
+
+def article_slots(parsed: DataFrame) -> DataFrame:
+    """(host, template, article): which slots of each template's pages belong to the article."""
+    @F.pandas_udf("array<int>")
+    def matched(wrapper: pd.Series, slots: pd.Series) -> pd.Series:
+        return pd.Series([match(list(w), list(s)) for w, s in zip(wrapper, slots, strict=True)], dtype=object)
+
+    @F.pandas_udf("array<int>")
+    def choose(content: pd.Series) -> pd.Series:
         out = []
-        for html, slots in zip(page, wrapper, strict=True):
-            if slots not in known:
-                known[slots] = json.loads(slots)
-            texts = page_stream(html)[1]
-            # Templates of one host mark their articles differently, so each page's own elements decide.
+        for slots in content:
             sizes: dict[str, int] = {}
-            for path, text, _ in texts:
-                if known[slots].get(path):
-                    sizes[path] = sizes.get(path, 0) + len(text)
+            for x in slots:
+                sizes[x["path"]] = sizes.get(x["path"], 0) + x["size"]
             article = article_paths(sizes)
-            out.append(" ".join(text for path, text, _ in texts if path in article))
+            out.append([x["slot"] for x in slots if x["path"] in article])
         return pd.Series(out, dtype=object)
 
-    return wrapped.select("page_id", "url", read("html", "wrapper").alias("text"))
+    each = parsed.select("host", "template", F.xxhash64("digests").alias("page"),
+                         F.posexplode(F.arrays_zip("slots", "digests", "sizes", "links")).alias("slot", "x"))
+    # Pages of different templates differ, so their numbers add up.
+    seen = stored(each.groupBy("host", "template", "slot").agg(
+        F.min("x.slots").alias("path"), F.min("x.digests").alias("low"), F.max("x.digests").alias("high"),
+        F.sum("x.sizes").alias("size"), F.sum("x.links").alias("links"), F.approx_count_distinct("page").alias("pages")))
+    templates = stored(seen.groupBy("host", "template").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("slot", "path"))), lambda x: x["path"]).alias("slots")))
+    placed = templates.join(infer_wrappers(templates), "host").select(
+        "host", "template", F.posexplode(matched("wrapper", "slots")).alias("slot", "place"))
+    seen = stored(seen.join(placed, ["host", "template", "slot"]))
+    constant = (F.min("low") == F.max("high")) & (F.sum("pages") >= TEMPLATE_PAGES)
+    content = seen.groupBy("host", "place").agg(
+        (~constant & (F.sum("links") <= MOST_LINK_TEXT * F.sum("size"))).alias("content")).where("content")
+    return seen.join(content, ["host", "place"]).groupBy("host", "template").agg(
+        F.collect_list(F.struct("slot", "path", "size")).alias("content")).select(
+        "host", "template", choose("content").alias("article"))
+
+
+def extract_text(pages: DataFrame) -> DataFrame:
+    """``pages`` (page_id, url, html) with the main ``text`` in place of html."""
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
+    parsed = stored(parse_pages(pages.select("page_id", "url", "html", host.alias("host"))).withColumn("template", F.xxhash64("slots")))
+    texts = F.filter(F.split("texts", "\n"), lambda _, i: F.array_contains("article", F.get("places", i)))
+    return parsed.select("page_id", "url", "host", "template", "texts", "places").join(
+        article_slots(parsed), ["host", "template"], "left").select(
+        "page_id", "url", F.when(F.col("article").isNull(), "").otherwise(F.array_join(texts, " ")).alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
