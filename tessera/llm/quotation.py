@@ -3,9 +3,10 @@
 Lines that start with ``>`` quote another message, one mark per level.  Every
 line a message wrote itself, and every line it quotes, is reduced to a hash of
 its normalised text (lower case, letters and digits, single blanks).  A quoted
-line leads to the first message of the thread that wrote it.  The message that
-most lines of the outermost quotation lead to is the one answered; where no
-such line is found, the next deeper level decides.
+line leads to the latest earlier message of the thread that wrote it, and counts
+the less, the more messages wrote it before.  The message that the lines of the
+outermost quotation lead to most is the one answered; where no such line is
+found, the next deeper level decides.
 
 The result is the thread without quotes, in reply order: sort by ``thread_id``,
 ``root``, ``depth``, ``turn``.  All steps are column expressions, joins and grouped
@@ -18,12 +19,14 @@ equal thread and turn are copies of one message and are all kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored
 
 MARKS = r"^(?:[ \t]*>)+"
+#: Turns whose equal lines are looked through together, so that a phrase that a long thread repeats is spread over tasks.
+PAGE = 128
 
 
 def _lines(text: Column) -> Column:
@@ -44,11 +47,24 @@ def own_text(text: Column) -> Column:
 
 def answered(messages: DataFrame) -> DataFrame:
     """(thread_id, turn, reply_to) of every message that quotes an earlier one of its thread, from each message's ``lines``."""
-    lines = messages.select("thread_id", "turn", F.inline("lines"))
-    # One author per passage: a phrase that thousands repeat leads to its first use only.
-    written = lines.where("level = 0").groupBy("thread_id", "said").agg(F.min("turn").alias("reply_to"))
-    votes = (lines.where("level > 0").join(written, ["thread_id", "said"]).where("reply_to < turn")
-             .groupBy("thread_id", "turn", "level", "reply_to").agg(F.count("*").alias("lines")))
+    lines = messages.where("thread_id is not null and turn is not null").select(
+        "thread_id", "turn", F.inline("lines")).withColumn("page", F.floor(F.col("turn") / PAGE))
+    writer = F.when(F.col("level") == 0, F.col("turn"))
+    # Earlier turns of the same page.
+    near = Window.partitionBy("thread_id", "said", "page").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    quoted = lines.select("*", F.max(writer).over(near).alias("near"), F.count(writer).over(near).alias("near_uses")).where("level > 0")
+    # Earlier pages; only long threads have some.
+    long = lines.where("page != 0").select("thread_id").distinct()
+    before = Window.partitionBy("thread_id", "said").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = lines.join(long, "thread_id", "left_semi").groupBy("thread_id", "said", "page").agg(
+        F.max(writer).alias("last"), F.count(writer).alias("uses"))
+    pages = pages.select("thread_id", "said", "page", F.max("last").over(before).alias("far"),
+                         F.sum("uses").over(before).alias("far_uses")).where("far is not null")
+    found = quoted.join(pages, ["thread_id", "said", "page"], "left").select(
+        "thread_id", "turn", "level", F.coalesce("near", "far").alias("reply_to"),
+        (F.col("near_uses") + F.coalesce("far_uses", F.lit(0))).alias("uses")).where("reply_to is not null")
+    # A phrase that many messages wrote tells little about which of them is quoted.
+    votes = found.groupBy("thread_id", "turn", "level", "reply_to").agg(F.sum(F.floor(F.lit(1 << 20) / F.col("uses"))).alias("lines"))
     return votes.groupBy("thread_id", "turn").agg(
         F.max_by("reply_to", F.struct(-F.col("level"), "lines", "reply_to")).alias("reply_to"))
 
