@@ -5,9 +5,11 @@ Every term's hash votes on the 128 bits of the fingerprint with its weight;
 a bit is set where more weight voted for it than against.  Texts that share
 most terms differ in few bits.
 
-The search cuts fingerprints into one block more than the radius.  Two
-fingerprints within the radius agree in at least one block, so a table per
-block, keyed by that block, finds all of them without comparing all pairs.
+The search is for texts that share at least ``SIMILAR`` of their shingles.  Their
+fingerprints differ in about 19 bits, too many for exact tables.  Instead each
+table is keyed by its own random choice of bits, and there are so many tables
+that such a pair agrees in at least one with a chance of ``FOUND``.  More
+fingerprints take more bits per key, so that chance pairs stay few.
 
 Everything is built-in column expressions and aggregates.
 
@@ -18,16 +20,24 @@ fingerprints.
 
 from __future__ import annotations
 
+import math
+import random
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import words_of
+from tessera.llm.tables import stored, words_of
 
 WORDS = 5
 BITS = 128
 _PAIR = 0x0000000100000001
+SIMILAR = 0.8
+FOUND = 0.99
+#: Chance that a bit differs between two texts of equal length that share ``SIMILAR`` of their shingles.
+DIFFERS = math.acos(2 * SIMILAR / (1 + SIMILAR)) / math.pi
+#: Their usual number of differing bits and two standard deviations.
+RADIUS = round(BITS * DIFFERS + 2 * math.sqrt(BITS * DIFFERS * (1 - DIFFERS)))
 
 
 def _terms(words: str) -> Column:
@@ -80,17 +90,33 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - differing_bits(left, right) / F.lit(float(BITS))
 
 
-def find_near(queries: DataFrame, known: DataFrame, radius: int = 3) -> DataFrame:
-    """(query, fingerprint) for all distinct fingerprints of ``known`` within ``radius`` bits of those of ``queries``.
+def bit_choices(fingerprints: int) -> list[tuple[int, int]]:
+    """The key bits of every table, as masks of the two halves, for so many fingerprints."""
+    bits = min(max(fingerprints, 1).bit_length() + 3, BITS // 2)
+    tables = math.ceil(math.log(1 - FOUND) / math.log(1 - (1 - DIFFERS) ** bits))
+    rng = random.Random(0)
+    masks = [sum(1 << i for i in rng.sample(range(BITS), bits)) for _ in range(tables)]
+    half = BITS // 2
+    return [tuple(int.from_bytes((x % (1 << half)).to_bytes(8, "big"), "big", signed=True) for x in (m >> half, m)) for m in masks]
 
-    ``radius`` + 1 must divide the 32 hex digits.  Copies share a fingerprint
-    and take part once, however many there are.
-    """
-    size = BITS // 4 // (radius + 1)
 
-    def blocks(fps: DataFrame, name: str) -> DataFrame:
-        parts = F.array(*[F.substring("fingerprint", i * size + 1, size) for i in range(radius + 1)])
-        return fps.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.posexplode(parts).alias("table", "block"))
+def find_near(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """(query, fingerprint) for distinct fingerprints of ``known`` within ``radius`` bits of those of ``queries``.
 
-    met = blocks(queries, "query").join(blocks(known, "fingerprint"), ["table", "block"])
+    Nearly all pairs as near as similar texts usually are get found; of those at
+    the edge of the default radius, more are missed.  Copies share a fingerprint
+    and take part once, however many there are.
+    """
+    known = known.select("fingerprint").distinct()
+    choices = bit_choices(known.count())
+    masks = F.array(*[F.struct(F.lit(i).alias("table"), F.lit(a).cast("long").alias("left"), F.lit(b).cast("long").alias("right"))
+                      for i, (a, b) in enumerate(choices)])
+
+    def keyed(fps: DataFrame, name: str) -> DataFrame:
+        halves = [F.conv(F.substring("fingerprint", i, 16), 16, -10).cast("long").alias(f"half{i}") for i in (1, 17)]
+        return fps.select(F.col("fingerprint").alias(name), *halves).select("*", F.inline(masks)).select(
+            name, F.xxhash64("table", F.col("half1").bitwiseAND(F.col("left")), F.col("half17").bitwiseAND(F.col("right"))).alias("key"))
+
+    # Stored, the queries' size is known, and few of them spare dealing out all tables of the others.
+    met = stored(keyed(queries.select("fingerprint").distinct(), "query")).join(keyed(known, "fingerprint"), "key")
     return met.where(differing_bits(F.col("query"), F.col("fingerprint")) <= radius).select("query", "fingerprint").distinct()
