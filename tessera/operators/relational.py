@@ -75,14 +75,16 @@ def contains_join(hay: DataFrame, hay_col: str, needles: DataFrame, needle_col:
     return pairs.join(needles, pairs["_sub"] == needles[needle_col], "inner").drop("_sub")
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, key: str, column: str, new_col: str) -> DataFrame:
+def apply_changes(table: DataFrame, changes: DataFrame, key: str, column: str, new_col: str,
+                  table_key: str | None = None) -> DataFrame:
     """``table`` with ``column`` replaced by ``changes[new_col]`` where the key matches.
 
     ``changes`` must have at most one row per key.  Rows and columns are kept
     in place; a left join never adds or loses a row of ``table``.
+    ``table_key`` names the table's key column if it isn't ``key``.
     """
     ch = changes.select(F.col(key).alias("_k"), F.col(new_col).alias("_new"), F.lit(True).alias("_hit"))
-    joined = table.join(ch, table[key] == ch["_k"], "left")
+    joined = table.join(ch, table[table_key or key] == ch["_k"], "left")
     out = [F.when(F.col("_hit"), F.col("_new")).otherwise(table[c]).alias(c) if c == column else table[c]
            for c in table.columns]
     return joined.select(*out)

@@ -34,6 +34,7 @@ from tessera.functions.postal import blank_to_null
 from tessera.operators.relational import (
     apply_changes,
     contains_join,
+    first_true,
     keep_latest,
 )
 from tessera.sources.tables import Tables
@@ -45,6 +46,8 @@ TERRITORY_REP_SKILL = 9
 # Skill rows that own locations have this text in their object scope (any case).
 LOCATION_SCOPE = "account location"
 COMMERCIAL = "Commercial"
+NO_OWNER, NO_LINK, NO_TERRITORY, NOT_COMMERCIAL, NO_SKILL_OWNER = (
+    "no owner", "no link", "no territory", "not commercial", "no skill owner")
 
 
 def territory_needles(postal_map: DataFrame) -> DataFrame:
@@ -130,6 +133,32 @@ def multi_territory_locations(eligible: DataFrame) -> DataFrame:
             .where(F.size("territory_ids") > 1))
 
 
+def unrouted_locations(postal_map: DataFrame, erp_link: DataFrame, acct_location: DataFrame, skill_map: DataFrame) -> DataFrame:
+    """Every location that realignment gives no owner, with the first rule that stops it and the territories its links match.
+
+    All links are read once, matching or not: those without a territory show
+    that a location has links at all.
+    """
+    links = erp_link.where(F.col("location_id").isNotNull())
+    places = (contains_join(links, "postal_code", territory_needles(postal_map), "needle")
+              .select("postal_code", "territory_id").distinct())
+    pairs = (links.select("location_id", "postal_code", "business_type").join(places, "postal_code", "left")
+             .groupBy("location_id", "territory_id")
+             .agg(F.bool_and(F.coalesce(F.col("business_type").contains(COMMERCIAL), F.lit(False))).alias("all_commercial")))
+    locations = acct_location.select("location_id", "owner_id", vertical_skill("vertical").alias("skill_code"))
+    owners = (skill_owners(skill_map).where(F.col("owner_id").isNotNull())
+              .select("territory_id", "skill_code", F.lit(True).alias("has_owner")))
+    eligible = F.col("territory_id").isNotNull() & F.col("all_commercial")
+    states = (locations.join(pairs, "location_id", "left").join(owners, ["territory_id", "skill_code"], "left")
+              .groupBy("location_id", "owner_id")
+              .agg(F.count("all_commercial").alias("linked"), F.sort_array(F.collect_set("territory_id")).alias("territory_ids"),
+                   F.bool_or(eligible).alias("eligible"), F.bool_or(eligible & F.coalesce("has_owner", F.lit(False))).alias("routed")))
+    reason = first_true((F.col("owner_id").isNull(), NO_OWNER), (F.col("linked") == 0, NO_LINK),
+                        (F.size("territory_ids") == 0, NO_TERRITORY), (~F.col("eligible"), NOT_COMMERCIAL),
+                        (~F.col("routed"), NO_SKILL_OWNER))
+    return states.select("location_id", "owner_id", reason.alias("reason"), "territory_ids").where("reason is not null")
+
+
 def realign_all_owners(postal_map, erp_link, acct_location, skill_map) -> DataFrame:
     eligible = territory_locations(postal_map, erp_link, acct_location)
     return route_locations(eligible, skill_map).select(
@@ -183,6 +212,11 @@ def realign_all_owners_at(spark: SparkSession, folder: str) -> DataFrame:
     return realign_all_owners(t.postal_map, t.erp_link, t.acct_location, t.skill_map)
 
 
+def unrouted_locations_at(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return unrouted_locations(t.postal_map, t.erp_link, t.acct_location, t.skill_map)
+
+
 def multi_territory_locations_at(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return multi_territory_locations(territory_locations(t.postal_map, t.erp_link, t.acct_location))

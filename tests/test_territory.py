@@ -89,3 +89,28 @@ def test_routing_by_vertical(spark):
     assert [(r.location_id, r.new_owner_id) for r in changes] == [("L1", "B"), ("L3", "R")]
     every = T.realign_all_owners(postal, links, locs, skills).where(F.col("location_id") == "L2").first()
     assert every.new_owner_id == "B" and every.changed is False
+
+
+def test_unrouted_locations_match_sql(spark, sf01, duck01):
+    assert_same_rows(T.unrouted_locations_at(spark, sf01), duck01, reference_sql("unrouted_locations"))
+
+
+def test_every_location_is_routed_or_explained(spark, odd):
+    unrouted = T.unrouted_locations_at(spark, odd).select("location_id")
+    listed = unrouted.unionByName(T.realign_all_owners_at(spark, odd).select("location_id"))
+    every = Tables(spark, odd).acct_location.select("location_id")
+    assert listed.exceptAll(every).isEmpty() and every.exceptAll(listed).isEmpty()
+
+
+def test_first_failing_rule_is_given(spark):
+    ts = datetime(2024, 1, 1)
+    # Made-up locations, one per reason; L6 is routed.
+    postal = _frame(spark, "postal_map", [("M1", " 00501", "T1", "Security", ts), ("M2", "0050", "T2", "Fire", ts), ("M3", "777", None, None, ts)])
+    skills = _frame(spark, "skill_map", [("S1", "T1", "K9", 9, "Rep", "R", "Account Location", "Active", ts)])
+    links = _frame(spark, "erp_link", [(f"K{i}", loc, "A", "E", code, kind, None, "x", ts) for i, (loc, code, kind) in enumerate([
+        ("L1", "00501", "Commercial"), ("L3", "77799", "Commercial"), ("L3", None, "Commercial"), ("L4", "00501", "Commercial"),
+        ("L4", "00501-9", None), ("L5", "00509", "Commercial"), ("L6", "00501", "Commercial"), (None, "00501", "Commercial")])])
+    locs = _frame(spark, "acct_location", [(f"L{i}", "n", None, "U" if i > 1 else None, None, None, "A", ts) for i in range(1, 7)])
+    found = {r.location_id: (r.reason, r.territory_ids) for r in T.unrouted_locations(postal, links, locs, skills).collect()}
+    assert found == {"L1": ("no owner", ["T1", "T2"]), "L2": ("no link", []), "L3": ("no territory", []),
+                     "L4": ("not commercial", ["T1", "T2"]), "L5": ("no skill owner", ["T2"])}
