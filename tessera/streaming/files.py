@@ -52,10 +52,3 @@ def read_if_written(spark: SparkSession, root: str) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-
-
-def latest_batch(spark: SparkSession, root: str) -> int | None:
-    """Largest batch id written under ``root`` as ``batch_id=<n>`` folders."""
-    written = read_if_written(spark, root)
-    last = None if written is None else written.agg(F.max("batch_id")).first()[0]
-    return None if last is None else int(last)

@@ -32,8 +32,11 @@ STATE_TABLES = ("postal_map", "territory", "skill_map")
 
 def ingest_request_files(spark: SparkSession, requests_dir: str, tables_folder: str, out_dir: str, queue_dir: str,
                          checkpoint_dir: str, archive_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the alignment batch on every waiting sheet; return the audit log."""
+                         max_files_per_trigger: int | None = None, locations: DataFrame | None = None) -> DataFrame:
+    """Run the alignment batch on every waiting sheet; return the audit log.
+
+    ``locations`` takes the place of the folder's location table.
+    """
     base = out_dir.rstrip("/")
     initial = Tables(spark, tables_folder)
 
@@ -48,7 +51,8 @@ def ingest_request_files(spark: SparkSession, requests_dir: str, tables_folder:
         lines = lines_of(files, REQUEST_FOLDER)
         reqs = split_request_sheet(lines).cache()
         batch = RQ.AlignmentBatch(reqs, state("territory", batch_id), initial.crm_user, state("postal_map", batch_id),
-                                  state("skill_map", batch_id), initial.erp_link, initial.acct_location)
+                                  state("skill_map", batch_id), initial.erp_link,
+                                  initial.acct_location if locations is None else locations)
         new_tables = {"postal_map": batch.new_postal_map(), "territory": batch.new_territory(),
                       "skill_map": batch.final_skill_map()}
         for name, df in new_tables.items():

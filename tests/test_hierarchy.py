@@ -39,7 +39,10 @@ def test_hand_case_distances(spark):
                    "u4": (None, "not in graph"), "u5": (None, "not in manager tree")}
 
 
-def test_neighbours(spark, sf01):
-    n = H.role_neighbours_at(spark, sf01)
-    e = H.build_role_edges_at(spark, sf01)
-    assert n.count() == 2 * e.count() or n.count() <= 2 * e.count()
+def test_neighbours(spark):
+    edges = spark.createDataFrame([("B", "A", 1), ("C", "A", 2), ("A", "B", 3), ("D", "D", 4)], "child string, parent string, seq bigint")
+    want = {("B", "A", "parent"), ("A", "B", "child"), ("C", "A", "parent"), ("A", "C", "child"), ("A", "B", "parent"), ("B", "A", "child"),
+            ("D", "D", "parent"), ("D", "D", "child")}
+    found = [tuple(r) for r in H.role_neighbours(edges).collect()]
+    assert set(found) == want and len(found) == len(want)
+    assert {tuple(r) for r in H.role_neighbours(edges, ["C"]).collect()} == {("C", "A", "parent")}

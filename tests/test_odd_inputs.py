@@ -55,9 +55,14 @@ def test_missing_fields_follow_the_extracts(spark):
     assert [r.src_field for r in reconcile.comparable_pairs(mapping, source, target).collect()] == ["region"]
 
 
-def test_request_without_skills_is_rejected(spark, sf01):
-    skills = requests.request_rejects_at(spark, sf01)
-    assert skills.where("kind = 'skill' and skills is null and reason is null").count() == 0
+def test_request_without_skills_is_rejected(spark):
+    # Made-up requests; the first has an empty skills cell.
+    sheet = spark.createDataFrame([("skill", "s.csv", line, "T", "U", skills, None, TS) for line, skills in ((1, None), (2, "9"))],
+                                  "kind string, file_name string, line_no int, territory string, employee string, skills string, "
+                                  "except_skills string, arrived_at timestamp")
+    known = requests.skill_requests(sheet, spark.createDataFrame([("T1", "T")], "territory_id string, name string"),
+                                    spark.createDataFrame([("U",)], "user_id string"))
+    assert [(r.line_no, r.reason) for r in known.orderBy("line_no").collect()] == [(1, "bad skill code"), (2, None)]
 
 
 def test_postal_codes_lose_all_white_space(spark):

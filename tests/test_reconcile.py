@@ -73,3 +73,9 @@ def test_self_reconciliation_is_clean(spark, sf01):
                                SCHEMAS["field_mapping"])
     pairs = M.field_pairs(fm, src, tgt)
     assert M.field_mismatches(M.compare_side_by_side(fm, src, tgt, pairs=pairs), pairs).count() == 0
+
+
+def test_summary_ranks_pairs_by_mismatches(spark):
+    cells = [("b", "x")] * 3 + [("a", "y")] * 3 + [("c", "z")] * 5 + [("d", "w")]
+    found = M.mismatch_summary(spark.createDataFrame(cells, "src_field string, tgt_field string"), 3).collect()
+    assert sorted((r["rank"], r.src_field, r.tgt_field, r.mismatches) for r in found) == [(1, "c", "z", 5), (2, "a", "y", 3), (3, "b", "x", 3)]
