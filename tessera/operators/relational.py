@@ -90,6 +90,23 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str, column: str, n
     return joined.select(*out)
 
 
+def new_id(prefix: str, *parts) -> Column:
+    """An id derived from the natural key, so reruns give the same id; the whole hash keeps ids apart at any size."""
+    key = F.concat_ws("\u0001", *[F.col(p) if isinstance(p, str) else p for p in parts])
+    return F.concat(F.lit(prefix), F.upper(F.sha2(key, 256)))
+
+
+def apply_inserts(table: DataFrame, rows: DataFrame, natural_key: Sequence[str], id_column: str, prefix: str = "") -> DataFrame:
+    """``table`` and the ``rows`` whose natural key it doesn't have, once each, with ids made from that key.
+
+    Columns that ``rows`` lacks are null.
+    """
+    keys = list(natural_key)
+    new = rows.dropDuplicates(keys).join(table.select(*keys), keys, "left_anti")
+    made = new.withColumn(id_column, new_id(prefix, *[F.col(k).cast("string") for k in keys]))
+    return table.unionByName(made.select(*[c for c in table.columns if c in made.columns]), allowMissingColumns=True)
+
+
 def first_true(*conditions: tuple[Column, str]) -> Column:
     """The label of the first condition that holds, or null."""
     expr = None

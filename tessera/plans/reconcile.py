@@ -182,7 +182,7 @@ def compare_side_by_side(field_mapping: DataFrame, source: DataFrame, target: Da
     return joined.select(*cols)
 
 
-def _differs(p: FieldPair, s: Column, t: Column) -> Column:
+def differs(p: FieldPair, s: Column, t: Column) -> Column:
     if p.numeric:
         return ~s.cast("double").eqNullSafe(t.cast("double"))
     return F.coalesce(s.cast("string"), F.lit("")) != F.coalesce(t.cast("string"), F.lit(""))
@@ -199,7 +199,7 @@ def field_mismatches(side_by_side: DataFrame, pairs: list[FieldPair]) -> DataFra
         s, t = F.col(f"`src_{p.src_field}`"), F.col(f"`tgt_{p.tgt_field}`")
         cells.append(F.struct(F.lit(p.src_field).alias("src_field"), F.lit(p.tgt_field).alias("tgt_field"),
                               s.cast("string").alias("src_value"), t.cast("string").alias("tgt_value"),
-                              _differs(p, s, t).alias("differs")))
+                              differs(p, s, t).alias("differs")))
     exploded = side_by_side.select("src_id", "acct_id",
                                    F.inline(F.filter(F.array(*cells), lambda c: c["differs"])))
     return exploded.select("src_id", "acct_id", "src_field", "tgt_field", "src_value", "tgt_value")
@@ -218,7 +218,7 @@ def pair_counts(side_by_side: DataFrame, pairs: list[FieldPair]) -> DataFrame:
     rows whose output is partially aggregated before any shuffle."""
     usable = [p for p in pairs if p.src_col is not None and p.tgt_col is not None and not p.is_key]
     cells = [F.struct(F.lit(p.src_field).alias("src_field"), F.lit(p.tgt_field).alias("tgt_field"),
-                      _differs(p, F.col(f"`src_{p.src_field}`"), F.col(f"`tgt_{p.tgt_field}`")).cast("long")
+                      differs(p, F.col(f"`src_{p.src_field}`"), F.col(f"`tgt_{p.tgt_field}`")).cast("long")
                       .alias("differs"))
              for p in usable]
     if not cells:

@@ -8,6 +8,8 @@ leaves open go on to the next one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +24,24 @@ def _plain(column: str) -> Column:
     return F.lower(trimmed(column))
 
 
-def source_links(source: DataFrame, target: DataFrame) -> DataFrame:
-    """(acct_id, legacy_id, method, src_id): every target row with the source record it belongs to, if any is found."""
+def source_links(source: DataFrame, target: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(acct_id, legacy_id, method, src_id): every target row with the source record it belongs to, if any is found.
+
+    ``keep`` names further columns of the target to return.
+    """
     ids = source.select("src_id").distinct().withColumn("_id", F.col("src_id").cast("string"))
     # Trimmed text that is a source id covers exact ids too, so one join settles both.
     named = (target.select("acct_id", "legacy_id", _plain("account_name").alias("_name"), _plain("billing_city").alias("_city"),
-                           trimmed("legacy_id").alias("_id")).join(ids, "_id", "left"))
+                           trimmed("legacy_id").alias("_id"), *keep).join(ids, "_id", "left"))
     method = F.when(F.col("legacy_id") == F.col("_id"), EXACT).otherwise(TRIMMED)
-    found = named.where("src_id is not null").select("acct_id", "legacy_id", method.alias("method"), "src_id")
+    found = named.where("src_id is not null").select("acct_id", "legacy_id", method.alias("method"), "src_id", *keep)
 
     # The smallest and the largest id of a name and city are the same if only one record has them.
     places = (source.groupBy(_plain("account_name").alias("_name"), _plain("city").alias("_city"))
               .agg(F.min("src_id").alias("low"), F.max("src_id").alias("high")))
     lost = named.where("src_id is null").drop("src_id").join(places, ["_name", "_city"], "left")
     method = F.when(F.col("low").isNull(), UNKNOWN).when(F.col("low") == F.col("high"), MATCHED).otherwise(AMBIGUOUS)
-    return found.unionByName(lost.select("acct_id", "legacy_id", method.alias("method"), F.expr("if(low = high, low, null)").alias("src_id")))
+    return found.unionByName(lost.select("acct_id", "legacy_id", method.alias("method"), F.expr("if(low = high, low, null)").alias("src_id"), *keep))
 
 
 def repair_legacy_ids(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.postal import blank_to_null, normalize_zip
-from tessera.operators.relational import apply_changes, contains_join, first_true
+from tessera.operators.relational import apply_changes, contains_join, first_true, new_id
 from tessera.plans import territory as TR
 from tessera.sources.sheets import split_request_sheet
 from tessera.sources.tables import Tables
@@ -164,12 +164,6 @@ def territories_to_realign(expanded: DataFrame) -> DataFrame:
     return expanded.where(F.col("skill_code").between(lo, hi)).select("territory_id").distinct()
 
 
-def new_id(prefix: str, *parts) -> Column:
-    """An id derived from the natural key, so reruns give the same id; the whole hash keeps ids apart at any size."""
-    key = F.concat_ws("\u0001", *[F.col(p) if isinstance(p, str) else p for p in parts])
-    return F.concat(F.lit(prefix), F.upper(F.sha2(key, 256)))
-
-
 def apply_skill_changes(skill_map: DataFrame, backfill: DataFrame, reassigned: DataFrame) -> DataFrame:
     names = code_skill_ids(skill_map).select("skill_code", F.col("skill_name").alias("_name"))
     added = (backfill.join(names, "skill_code", "left")
@@ -377,6 +371,35 @@ class AlignmentBatch:
         return changes.select("location_id", F.col("new_owner_id").alias("owner_id"), F.lit("direct").alias("mode"))
 
 
+REJECTED, APPLIED, OVERRULED, PARTLY_APPLIED = "rejected", "applied", "overruled", "partly applied"
+
+
+def request_outcomes(skills: DataFrame, zips: DataFrame, refused_towns: DataFrame) -> DataFrame:
+    """The answer to every request: what it asked for, how much of that no later request changed, or why it was rejected.
+
+    A zip request asks for its zip, a manager request for the territory's
+    manager, and a skill request for each of its skills.  ``refused_towns``
+    (name, reason) are towns whose territory can't be created; they reject the
+    request that decides a zip, not one that was overruled anyway.
+    """
+    request = ["kind", "file_name", "line_no"]
+    codes = F.when(F.col("is_manager"), F.array(F.lit(0))).otherwise(F.col("codes"))
+    asked = skills.select(F.lit("skill").alias("kind"), "file_name", "line_no", "arrived_at", F.col("territory_id").alias("place"),
+                          codes.alias("codes"), "reason", F.lit(None).cast("string").alias("town"))
+    asked = asked.unionByName(zips.select(F.lit("zip").alias("kind"), "file_name", "line_no", "arrived_at", F.col("zip5").alias("place"),
+                                          F.array(F.lit(0)).alias("codes"), "reason", "town"))
+    counted = asked.where("kind = 'zip' or reason is null").select(*request, "arrived_at", "place", F.explode("codes").alias("code"))
+    held = (counted.groupBy("kind", "place", "code").agg(F.max(_order()).alias("last"))
+            .groupBy("kind", "last.file_name", "last.line_no").agg(F.count("*").cast("int").alias("held")))
+    refused = refused_towns.select(F.col("name").alias("town"), F.col("reason").alias("refusal"))
+    answered = asked.join(held, request, "left").join(refused, "town", "left").select(
+        *request, F.coalesce("reason", F.when(F.col("held") > 0, F.col("refusal"))).alias("reason"),
+        F.size("codes").alias("asked"), F.coalesce("held", F.lit(0)).alias("held"))
+    outcome = first_true((F.col("reason").isNotNull(), REJECTED), (F.col("held") == F.col("asked"), APPLIED), (F.col("held") == 0, OVERRULED))
+    return answered.select(*request, F.coalesce(outcome, F.lit(PARTLY_APPLIED)).alias("outcome"), "reason",
+                           *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in ("asked", "held")])
+
+
 def run_stamp(ts: Column | None = None) -> Column:
     """File-safe run stamp, to the second: yyyy-MM-dd_HH-mm-ss."""
     return F.date_format(ts if ts is not None else F.current_timestamp(), "yyyy-MM-dd_HH-mm-ss")
@@ -481,3 +504,8 @@ def alignment_batch_at(spark: SparkSession, folder: str) -> DataFrame:
 def territory_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
     b = _batch(spark, folder)
     return territory_rejects(b.moves(), b.created())
+
+
+def request_outcomes_at(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return request_outcomes(b.skills(), b.zips(), territory_rejects(b.moves(), b.created()))

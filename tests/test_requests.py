@@ -125,3 +125,31 @@ def test_realigned_territories_need_location_skills(spark, sf01):
     assert batch.to_realign().exceptAll(touched).count() == 0
     out = batch.requested_realignment()
     assert out.join(batch.to_realign(), "territory_id", "left_anti").count() == 0
+
+
+def test_every_request_is_answered(spark, sf01, odd):
+    for folder in (sf01, odd):
+        t = Tables(spark, folder)
+        b = RQ.AlignmentBatch.from_tables(t)
+        skills, zips = b.skills().collect(), b.zips().collect()
+        refused = {r.name: r.reason for r in RQ.territory_rejects(b.moves(), b.created()).collect()}
+        # Plain replay: every later request takes over what it asks for.
+        asks, holder = {}, {}
+        for kind, r in sorted([("skill", r) for r in skills] + [("zip", r) for r in zips], key=lambda x: (x[1].arrived_at, x[1].file_name, x[1].line_no)):
+            key = (kind, r.file_name, r.line_no)
+            if kind == "zip":
+                asks[key] = [("zip", r.zip5)]
+            else:
+                asks[key] = [] if r.reason else [("manager", r.territory_id)] if r.is_manager else [(r.territory_id, c) for c in r.codes]
+            holder |= dict.fromkeys(asks[key], key)
+        want = set()
+        for kind, r in [("skill", r) for r in skills] + [("zip", r) for r in zips]:
+            key = (kind, r.file_name, r.line_no)
+            asked, held = len(asks[key]), sum(holder[a] == key for a in asks[key])
+            reason = r.reason or (refused.get(r.town) if kind == "zip" and held else None)
+            outcome = "rejected" if reason else "applied" if held == asked else "partly applied" if held else "overruled"
+            want.add((*key, outcome, reason, *((None, None) if reason else (asked, held))))
+        rows = [tuple(r) for r in RQ.request_outcomes_at(spark, folder).collect()]
+        assert set(rows) == want and len(rows) == len(want)
+        held = sum(r[6] or 0 for r in rows if r[0] == "skill")
+        assert held == b.reassigned().count() + b.managers().count()
