@@ -1,49 +1,49 @@
 """SimHash fingerprints of documents, and the search for near ones.
 
-A text's terms are its five-word shingles, weighted by how often they occur.
-Every term's hash votes on the 128 bits of the fingerprint with its weight;
-a bit is set where more weight voted for it than against.  Texts that share
-most terms differ in few bits.
-
-The search is for texts that share at least ``SIMILAR`` of their shingles.  Their
-fingerprints differ in about 19 bits, too many for exact tables.  Instead each
-table is keyed by its own random choice of bits, and there are so many tables
-that such a pair agrees in at least one with a chance of ``FOUND``.  More
-fingerprints take more bits per key, so that chance pairs stay few.
+A text's terms are its words; one that comes n times weighs 1 + ln(n).  Every
+term's hash votes on the 128 bits of the fingerprint with its weight; a bit is
+set where more weight voted for it than against.  Texts that share most words
+differ in few bits: copies in which every 45th word is another one, which keep
+0.8 of their five-word shingles, usually differ in about 8 and rarely in more
+than ``RADIUS``.
+
+The search is exact.  The bits are cut into blocks, and each block has its own
+table.  Two fingerprints within the radius differ in at most a bit or two of
+some block, so a query looks up its blocks with every choice of so many bits
+flipped.
 
 Everything is built-in column expressions and aggregates.
 
-Defined results: a text of fewer words has one term, the whole sequence; one
-without words (or null) has the fingerprint of zeros.  Equal texts have equal
-fingerprints.
+Defined results: a text without words (or null) has the fingerprint of zeros.
+Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
 
-import math
-import random
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored, words_of
 
-WORDS = 5
 BITS = 128
 _PAIR = 0x0000000100000001
-SIMILAR = 0.8
-FOUND = 0.99
-#: Chance that a bit differs between two texts of equal length that share ``SIMILAR`` of their shingles.
-DIFFERS = math.acos(2 * SIMILAR / (1 + SIMILAR)) / math.pi
-#: Their usual number of differing bits and two standard deviations.
-RADIUS = round(BITS * DIFFERS + 2 * math.sqrt(BITS * DIFFERS * (1 - DIFFERS)))
+#: Weights are whole numbers, in units of 1/16.
+WEIGHT_UNITS = 16
+RADIUS = 15
+#: Up to so many fingerprints take 8 blocks and one flipped bit; more take 6 blocks and two, so that chance pairs stay few.
+FEW = 2_000_000
+
 
+def _terms(hashes: str, starts: str) -> Column:
+    """(term, weight) of a sorted array column of hashes; ``starts`` are the places where a new one begins."""
+    def weighed(start: Column, i: Column) -> Column:
+        count = F.coalesce(F.get(starts, i + 1), F.size(hashes)) - start
+        return F.struct(F.get(hashes, start).alias("_a"), F.round(WEIGHT_UNITS * (1 + F.log(count))).cast("long").alias("_w"))
 
-def _terms(words: str) -> Column:
-    """Hashes of all shingles of an array column of words."""
-    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (WORDS - 1), F.least(F.size(words), F.lit(1))))
-    return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WORDS)]))
+    return F.transform(starts, weighed)
 
 
 def _half(votes: str, total: str) -> Column:
@@ -60,19 +60,21 @@ def _half(votes: str, total: str) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint`` (32 hex digits); rows with equal keys count as one text.
 
-    Counts of two bits share a long: a text has fewer than 2**31 words, so they
+    Votes for two bits share a long: those of a text stay below 2**31, so they
     never run into each other.  Where the input is already dealt by one of the
     keys, the votes are counted there, without a shuffle.
     """
-    words = texts.select(*keys, words_of(F.col(text)).alias("_words"))
-    terms = words.select(*keys, F.explode_outer(_terms("_words")).alias("_a")).withColumn(
-        "_b", F.when(F.col("_a").isNotNull(), F.xxhash64("_a")))
+    hashed = texts.select(*keys, F.array_sort(F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w))).alias("_hashes"))
+    places = F.sequence(F.lit(0), F.size("_hashes") - 1)
+    starts = F.when(F.size("_hashes") > 0, F.filter(places, lambda i: (i == 0) | (F.get("_hashes", i) != F.get("_hashes", i - 1))))
+    terms = (hashed.withColumn("_starts", starts).select(*keys, F.explode_outer(_terms("_hashes", "_starts")).alias("_t"))
+             .select(*keys, "_t._w", "_t._a", F.when(F.col("_t._a").isNotNull(), F.xxhash64("_t._a")).alias("_b")))
 
     def votes(term: str) -> list[Column]:
-        return [F.coalesce(F.sum(F.shiftrightunsigned(term, i).bitwiseAND(F.lit(_PAIR))), F.lit(0)).alias(f"{term}{i}")
+        return [F.coalesce(F.sum(F.col("_w") * F.shiftrightunsigned(term, i).bitwiseAND(F.lit(_PAIR))), F.lit(0)).alias(f"{term}{i}")
                 for i in range(32)]
 
-    counted = terms.groupBy(*keys).agg(F.count("_a").alias("_n"), *votes("_a"), *votes("_b"))
+    counted = terms.groupBy(*keys).agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_n"), *votes("_a"), *votes("_b"))
     packed = counted.select(*keys, "_n", *[F.array(*[f"{t}{i}" for i in range(32)]).alias(t) for t in ("_a", "_b")])
     return packed.select(*keys, F.concat(_half("_a", "_n"), _half("_b", "_n")).alias("fingerprint"))
 
@@ -90,33 +92,45 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - differing_bits(left, right) / F.lit(float(BITS))
 
 
-def bit_choices(fingerprints: int) -> list[tuple[int, int]]:
-    """The key bits of every table, as masks of the two halves, for so many fingerprints."""
-    bits = min(max(fingerprints, 1).bit_length() + 3, BITS // 2)
-    tables = math.ceil(math.log(1 - FOUND) / math.log(1 - (1 - DIFFERS) ** bits))
-    rng = random.Random(0)
-    masks = [sum(1 << i for i in rng.sample(range(BITS), bits)) for _ in range(tables)]
-    half = BITS // 2
-    return [tuple(int.from_bytes((x % (1 << half)).to_bytes(8, "big"), "big", signed=True) for x in (m >> half, m)) for m in masks]
+def _halves(fingerprint: str) -> list[Column]:
+    return [F.conv(F.substring(fingerprint, i, 16), 16, -10).cast("long") for i in (1, 17)]
 
 
 def find_near(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(query, fingerprint) for distinct fingerprints of ``known`` within ``radius`` bits of those of ``queries``.
+    """(query, fingerprint, copies): all distinct fingerprints of ``known`` within ``radius`` (at most 15) bits of those of ``queries``.
 
-    Nearly all pairs as near as similar texts usually are get found; of those at
-    the edge of the default radius, more are missed.  Copies share a fingerprint
-    and take part once, however many there are.
+    ``copies`` is the number of rows of ``known`` with the fingerprint.  Copies
+    take part once, however many there are.  Each pair is found once: in the
+    first of its matching blocks.
     """
-    known = known.select("fingerprint").distinct()
-    choices = bit_choices(known.count())
-    masks = F.array(*[F.struct(F.lit(i).alias("table"), F.lit(a).cast("long").alias("left"), F.lit(b).cast("long").alias("right"))
-                      for i, (a, b) in enumerate(choices)])
-
-    def keyed(fps: DataFrame, name: str) -> DataFrame:
-        halves = [F.conv(F.substring("fingerprint", i, 16), 16, -10).cast("long").alias(f"half{i}") for i in (1, 17)]
-        return fps.select(F.col("fingerprint").alias(name), *halves).select("*", F.inline(masks)).select(
-            name, F.xxhash64("table", F.col("half1").bitwiseAND(F.col("left")), F.col("half17").bitwiseAND(F.col("right"))).alias("key"))
-
-    # Stored, the queries' size is known, and few of them spare dealing out all tables of the others.
-    met = stored(keyed(queries.select("fingerprint").distinct(), "query")).join(keyed(known, "fingerprint"), "key")
-    return met.where(differing_bits(F.col("query"), F.col("fingerprint")) <= radius).select("query", "fingerprint").distinct()
+    if radius > RADIUS:
+        raise ValueError(f"the tables are exact up to {RADIUS} bits")
+    known = stored(known.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    widths, flips = ([16] * 4, 1) if known.count() <= FEW else ([22, 21, 21], 2)
+    blocks = [(half, sum(widths[:i]), width) for half in (0, 1) for i, width in enumerate(widths)]
+
+    def block(halves: list[Column], at: tuple[int, int, int]) -> Column:
+        half, start, width = at
+        return F.shiftrightunsigned(halves[half], start).bitwiseAND(F.lit((1 << width) - 1))
+
+    def keys(halves: list[Column], number: int, most_flips: int) -> Column:
+        """(block, value) for every choice of up to ``most_flips`` flipped bits of a block."""
+        at = blocks[number]
+        masks = [sum(1 << b for b in bits) for n in range(most_flips + 1) for bits in combinations(range(at[2]), n)]
+        return F.transform(F.array(*[F.lit(m).cast("long") for m in masks]), lambda mask: F.struct(
+            F.lit(number).alias("block"), block(halves, at).bitwiseXOR(mask).alias("value")))
+
+    def keyed(fps: DataFrame, side: str, most_flips: int) -> DataFrame:
+        split = fps.withColumns({f"{side}{i}": half for i, half in enumerate(_halves("fingerprint"))}).drop("fingerprint")
+        halves = [F.col(f"{side}0"), F.col(f"{side}1")]
+        return split.select("*", F.inline(F.flatten(F.array(*[keys(halves, i, most_flips) for i in range(len(blocks))]))))
+
+    met = keyed(queries.select("fingerprint").distinct(), "q", flips).join(keyed(known, "k", 0), ["block", "value"])
+    differing = [F.col(f"q{i}").bitwiseXOR(F.col(f"k{i}")) for i in (0, 1)]
+    earlier = reduce(Column.__or__, [(F.col("block") > i) & (F.bit_count(block(differing, at)) <= flips) for i, at in enumerate(blocks[:-1])])
+    near = met.where((F.bit_count(differing[0]) + F.bit_count(differing[1]) <= radius) & ~earlier)
+
+    def text(side: str) -> Column:
+        return F.lower(F.concat(*[F.lpad(F.hex(f"{side}{i}"), 16, "0") for i in (0, 1)]))
+
+    return near.select(text("q").alias("query"), text("k").alias("fingerprint"), "copies")
