@@ -12,8 +12,9 @@ pass sums the references (a few numbers per language), the second judges each
 document where it lies, so no text is shuffled and no document needs a join.
 
 Defined results: a null, empty or blank text has zero counts and fails the
-base rules.  Repeated rows are judged separately.  Without any document in a
-known language there is no reference, and only the base rules apply.
+base rules.  Repeated rows are judged separately.  Only the base rules apply to
+texts in a language without a reference, and to all texts if no document is in
+a known language.  A text of unknown language (null) is compared with all.
 """
 
 from __future__ import annotations
@@ -143,7 +144,9 @@ def judge(docs: DataFrame, limits: Limits = Limits(), text: str = "text", lang:
     # A sample of n words lies this far from its own source on average; only the rest is a sign.
     chance = (len(_common()) - 1) / 2 / (8 * math.log(2) * F.greatest("_n", F.lit(1)))
     near["word_distance"] = F.sqrt(F.greatest(F.pow(near["word_distance"], F.lit(2.0)) - chance, F.lit(0.0)))
-    near = {name: F.when(F.col("_n") >= limits.min_judged_words, gap) for name, gap in near.items()}
+    # A text in a language without a reference can't be compared with one.
+    comparable = (F.col("_n") >= limits.min_judged_words) & F.coalesce(F.col(lang).isin(*known), F.lit(True))
+    near = {name: F.when(comparable, gap) for name, gap in near.items()}
     wide = wide.select(
         *own, F.col("_n").cast("long").alias("n_words"),
         F.coalesce(F.col("_length") - F.length("_rest") + F.length("_tight"), F.lit(0)).cast("long").alias("word_chars"),
