@@ -5,8 +5,9 @@ a sequence is cut into full sequences, with the shorter piece first.  Pieces
 are packed by best fit, longest first, inside each partition; sequences that
 come out nearly full are done.  The others go on as items of their total
 length: partitions merge ``fan_in`` to one and best fit runs again, until one
-partition is left or nothing is open.  A task holds only its own pieces (a few
-numbers each), and what climbs the tree is the small underfull rest.
+partition is left or nothing is open.  A sequence that has no room for even the
+smallest open one is done as well.  A task holds only pieces (a few numbers
+each), and partitions merge no further than to ``MOST_PIECES`` a task.
 
 Defined results: a null or empty text is one piece that holds the closing id.
 Repeated documents are packed as often as they occur.
@@ -30,6 +31,8 @@ from tessera.session import cut_lineage
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
+#: Pieces that a merged partition may hold.
+MOST_PIECES = 2_000_000
 #: How the tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -113,7 +116,7 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _pack_round(items: DataFrame, capacity: int, full: int, level: int) -> DataFrame:
-    """Packs each partition's items (pieces that share a sequence_id); ``open`` marks underfull sequences."""
+    """Packs each partition's items (pieces that share a sequence_id); ``open`` marks underfull sequences, ``filled`` is their length."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
         got = list(batches)
@@ -132,23 +135,29 @@ def _pack_round(items: DataFrame, capacity: int, full: int, level: int) -> DataF
         place = bins[item]
         # Level and partition lead the number, so it is unique over the whole packing.
         rows["sequence_id"] = ((level << 24 | TaskContext.get().partitionId()) << 32) + place
-        rows["open"] = filled[place] < full
+        rows["filled"] = filled[place].astype(np.int64)
+        rows["open"] = rows["filled"] < full
         yield rows
 
-    return items.mapInPandas(pack, PIECES + ", sequence_id long, open boolean")
+    return items.mapInPandas(pack, PIECES + ", sequence_id long, filled long, open boolean")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, slack: int = 8, fan_in: int = 8) -> DataFrame:
     """``pieces`` with sequence_id and offset.  A sequence with at most ``slack`` free places counts as full."""
-    first = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "open": F.lit(True)})
+    first = pieces.withColumn("sequence_id", F.lit(0).cast("long"))
     packed = cut_lineage(_pack_round(first, capacity, capacity - slack, 0))
-    done, parts, level = packed.where(~F.col("open")), packed.rdd.getNumPartitions(), 0
+    done, parts, level = packed.limit(0), packed.rdd.getNumPartitions(), 0
     while parts > 1:
-        level, parts = level + 1, -(-parts // fan_in)
-        open_ = packed.where("open").repartition(parts, F.shiftright("sequence_id", 32) % parts, "sequence_id")
+        least = packed.where("open").agg(F.min("filled")).first()[0]
+        fits = F.col("open") & (F.col("filled") + F.lit(least) <= capacity)
+        left = packed.where(fits).count()
+        merged = max(-(-parts // fan_in), -(-left // MOST_PIECES))
+        if not left or merged >= parts:
+            break
+        done, level, parts = done.unionByName(packed.where(~fits)), level + 1, merged
+        open_ = packed.where(fits).drop("filled", "open").repartition(parts, "sequence_id")
         packed = cut_lineage(_pack_round(open_, capacity, capacity - slack, level))
-        done = done.unionByName(packed.where(~F.col("open")))
-    return _offsets(done.unionByName(packed.where("open")).drop("open"))
+    return _offsets(done.unionByName(packed).drop("filled", "open"))
 
 
 def _offsets(packed: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ the less, the more messages wrote it before.  The message that the lines of the
 outermost quotation lead to most is the one answered; where no such line is
 found, the next deeper level decides.
 
+A quoted line is taken out only if an earlier message of the thread wrote it, so
+code or prompts that happen to start with ``>`` stay.  Quoted lines without
+letters or digits go where others of their message do.
+
 The result is the thread without quotes, in reply order: sort by ``thread_id``,
 ``root``, ``depth``, ``turn``.  All steps are column expressions, joins and grouped
 counts; no thread is gathered in one task.
@@ -34,19 +38,31 @@ def _lines(text: Column) -> Column:
     marked = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), F.regexp_extract(x, MARKS, 0).alias("marks")))
     plain = F.transform(marked, lambda x: F.struct(
         F.length(F.translate(x["marks"], " \t", "")).alias("level"),
-        F.trim(F.regexp_replace(F.lower(F.substr(x["line"], F.length(x["marks"]) + 1)), r"[^\p{L}\p{N}]+", " ")).alias("said")))
+        _normal(F.substr(x["line"], F.length(x["marks"]) + 1)).alias("said")))
     return F.transform(F.filter(plain, lambda x: x["said"] != ""),
                        lambda x: F.struct(x["level"].alias("level"), F.xxhash64(x["said"]).alias("said")))
 
 
-def own_text(text: Column) -> Column:
-    """The text without its quoted lines, trimmed."""
-    kept = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: ~x.rlike(MARKS))
-    return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
+def _normal(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+
+
+def own_text(text: Column, quoted: Column) -> Column:
+    """The text, trimmed, without the quoted lines whose hashes are in ``quoted``; null: no line is found to be one."""
+    def stays(line: Column) -> Column:
+        said = _normal(F.regexp_replace(line, MARKS, ""))
+        return ~line.rlike(MARKS) | ((said != "") & ~F.array_contains(quoted, F.xxhash64(said)))
+
+    text = F.coalesce(text, F.lit(""))
+    own = F.when(quoted.isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
+    return F.regexp_replace(own, r"^\s+|\s+$", "")
 
 
 def answered(messages: DataFrame) -> DataFrame:
-    """(thread_id, turn, reply_to) of every message that quotes an earlier one of its thread, from each message's ``lines``."""
+    """(thread_id, turn, reply_to, quoted) of every message that quotes an earlier one of its thread, from each message's ``lines``.
+
+    ``quoted`` has the hashes of the lines that earlier messages wrote.
+    """
     lines = messages.where("thread_id is not null and turn is not null").select(
         "thread_id", "turn", F.inline("lines")).withColumn("page", F.floor(F.col("turn") / PAGE))
     writer = F.when(F.col("level") == 0, F.col("turn"))
@@ -61,12 +77,14 @@ def answered(messages: DataFrame) -> DataFrame:
     pages = pages.select("thread_id", "said", "page", F.max("last").over(before).alias("far"),
                          F.sum("uses").over(before).alias("far_uses")).where("far is not null")
     found = quoted.join(pages, ["thread_id", "said", "page"], "left").select(
-        "thread_id", "turn", "level", F.coalesce("near", "far").alias("reply_to"),
+        "thread_id", "turn", "level", "said", F.coalesce("near", "far").alias("reply_to"),
         (F.col("near_uses") + F.coalesce("far_uses", F.lit(0))).alias("uses")).where("reply_to is not null")
     # A phrase that many messages wrote tells little about which of them is quoted.
-    votes = found.groupBy("thread_id", "turn", "level", "reply_to").agg(F.sum(F.floor(F.lit(1 << 20) / F.col("uses"))).alias("lines"))
+    votes = found.groupBy("thread_id", "turn", "level", "reply_to").agg(F.sum(F.floor(F.lit(1 << 20) / F.col("uses"))).alias("lines"),
+                                                                            F.collect_set("said").alias("said"))
     return votes.groupBy("thread_id", "turn").agg(
-        F.max_by("reply_to", F.struct(-F.col("level"), "lines", "reply_to")).alias("reply_to"))
+        F.max_by("reply_to", F.struct(-F.col("level"), "lines", "reply_to")).alias("reply_to"),
+        F.flatten(F.collect_list("said")).alias("quoted"))
 
 
 def reply_order(links: DataFrame) -> DataFrame:
@@ -92,10 +110,9 @@ def reply_order(links: DataFrame) -> DataFrame:
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``messages`` (thread_id, turn, role, text) without quotes, with reply_to, root and depth."""
-    # Quoted text is read once; only hashes of lines and the messages' own text go on.
-    messages = stored(messages.select("thread_id", "turn", "role", own_text(F.col("text")).alias("text"),
-                                      _lines(F.col("text")).alias("lines")))
-    placed = reply_order(stored(answered(messages)))
+    messages = stored(messages.select("thread_id", "turn", "role", "text", _lines(F.col("text")).alias("lines")))
+    links = stored(answered(messages))
+    placed = reply_order(links.drop("quoted")).join(links.select("thread_id", "turn", "quoted"), ["thread_id", "turn"])
     return messages.drop("lines").join(placed, ["thread_id", "turn"], "left").select(
-        "thread_id", "turn", "role", "text", "reply_to",
+        "thread_id", "turn", "role", own_text(F.col("text"), F.col("quoted")).alias("text"), "reply_to",
         F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))

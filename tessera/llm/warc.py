@@ -8,14 +8,19 @@ the cluster shares will do.  A task keeps one archive in memory when it reads;
 an archive is as large as the partition that wrote it.
 
 Defined results: a null page has an empty payload.  A page without an id gets
-no record, since ids name the records; rows with equal ids get one each.  A record whose headers,
-length or digest don't agree is returned with the reason in ``problem``.
+no record, since ids name the records; rows with equal ids get one each.
+Archives from elsewhere can be read too: ``page_id`` and ``refers_to`` are null
+for records that this module didn't write, and ``record_id`` has the id as it
+stands.  A record whose headers, length or digest don't agree is returned with
+the reason in ``problem``, and so is each damaged frame; what follows a frame
+whose end can't be found is lost.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -29,6 +34,7 @@ from tessera.llm.tables import read_corpus
 from tessera.session import scratch_path
 
 DICTIONARY_MAGIC = 0x184D2A5D
+FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 #: An empty skippable frame.  Spark's text writer puts it after every record, and readers pass over it.
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
@@ -36,7 +42,8 @@ DICTIONARY_BYTES = 16 << 10
 #: Records, and bytes of each, that a dictionary is made from.
 SAMPLES, SAMPLE_BYTES = 200, 5_000
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
-           "payload binary, problem string")
+           "payload binary, record_id string, problem string")
+OWN_ID = re.compile(r"<urn:page:(-?\d+)>")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -88,6 +95,8 @@ def _frame_end(data: memoryview, at: int) -> int:
     end = at + zstandard.frame_header_size(head)
     last = False
     while not last:
+        if end + 3 > len(data):
+            raise ValueError("the archive ends inside a frame")
         block = int.from_bytes(data[end:end + 3], "little")
         last = bool(block & 1)
         end += 3 + (1 if block >> 1 & 3 == 1 else block >> 3)
@@ -97,47 +106,75 @@ def _frame_end(data: memoryview, at: int) -> int:
     return end
 
 
-def unpack_frames(data: bytes) -> Iterator[bytes]:
-    """The records of an archive."""
+def _dictionary_frame(data: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary, which may be compressed itself."""
+    return zstandard.ZstdCompressionDict(
+        zstandard.ZstdDecompressor().decompressobj().decompress(data) if data.startswith(FRAME_MAGIC) else data)
+
+
+def unpack_frames(data: bytes) -> Iterator[tuple[bytes, str | None]]:
+    """The records of an archive, or what is wrong with their frames."""
     view, at, reader = memoryview(data), 0, zstandard.ZstdDecompressor()
     while at < len(data):
         magic, size = struct.unpack_from("<II", data, at) if at + 8 <= len(data) else (0, 0)
         if magic in SKIPPABLE:
             if magic == DICTIONARY_MAGIC:
-                reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[at + 8:at + 8 + size]))
+                try:
+                    reader = zstandard.ZstdDecompressor(dict_data=_dictionary_frame(data[at + 8:at + 8 + size]))
+                except zstandard.ZstdError:
+                    yield b"", "the dictionary can't be read"
             at += 8 + size
-        else:
+            continue
+        try:
             end = _frame_end(view, at)
-            yield reader.decompress(view[at:end])
-            at = end
+        except (ValueError, zstandard.ZstdError):
+            yield b"", "the archive ends inside a frame or holds other data"
+            return
+        try:
+            # Not every writer states the size of the content.
+            yield reader.decompressobj().decompress(view[at:end]), None
+        except zstandard.ZstdError:
+            yield b"", "the frame can't be decompressed"
+        at = end
 
 
 def _headers(lines: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n")[1:])}
 
 
-def _page_of(urn: str | None) -> int | None:
-    return int(urn.strip("<>").rpartition(":")[2]) if urn else None
+def _page_of(record_id: str | None) -> int | None:
+    own = OWN_ID.fullmatch(record_id or "")
+    return int(own[1]) if own else None
+
+
+def _length(fields: dict[str, str]) -> int:
+    """The stated length; -1 where there is none or it is no number."""
+    stated = fields.get("content-length", "")
+    return int(stated) if re.fullmatch("[0-9]{1,18}", stated) else -1
 
 
 def parse_record(record: bytes) -> tuple:
     """A row of ``RECORDS``."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = _headers(head)
-    length = int(fields.get("content-length", -1))
+    length = _length(fields)
     block = rest[:max(length, 0)]
     http, _, payload = block.partition(b"\r\n\r\n")
-    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    size = int(_headers(http).get("content-length", -1))
+    kind, (method, _, digest) = fields.get("warc-type"), fields.get("warc-payload-digest", "").rpartition(":")
+    size = _length(_headers(http))
+    if size < 0 and kind == "response":
+        size = len(payload)
     problem = None
     if not head.startswith(b"WARC/1."):
         problem = "not a WARC record"
     elif length < 0 or rest[length:] != b"\r\n\r\n":
         problem = "the record's length is wrong"
-    elif kind == "response" and (size != len(payload) or digest != payload_digest(payload)):
+    elif kind == "response" and (
+            size != len(payload) or method == "sha1" and digest != payload_digest(payload)):
         problem = "the payload's length or digest is wrong"
     return (_page_of(fields.get("warc-record-id")), fields.get("warc-target-uri"), kind,
-            _page_of(fields.get("warc-refers-to")), size, digest, payload if kind == "response" else None, problem)
+            _page_of(fields.get("warc-refers-to")), size, digest, payload if kind == "response" else None,
+            fields.get("warc-record-id"), problem)
 
 
 def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) -> None:
@@ -166,15 +203,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives under ``path``."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORDS.split(", ")]
+        whole = dict.fromkeys(("page_id", "refers_to", "payload_bytes"), "Int64")
         for batch in batches:
             for data in batch["content"]:
                 rows: list[tuple] = []
-                for record in unpack_frames(data):
-                    rows.append(parse_record(record))
+                for record, problem in unpack_frames(data):
+                    rows.append((*[None] * (len(columns) - 1), problem) if problem else parse_record(record))
                     if len(rows) == 500:
-                        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(rows, columns=columns).astype(whole)
                         rows = []
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns).astype(whole)
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")
     return files.mapInPandas(parse, RECORDS)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
@@ -44,19 +45,25 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mar
                    "time tt u var wbr".split())
 #: Elements that a new block of the same kind closes.
 IMPLIED = frozenset("p li dt dd tr td th option".split())
-ASIDE = frozenset("nav header footer aside form menu dialog button fieldset figure head".split())
+ASIDE = frozenset("nav header footer aside form menu dialog button fieldset head".split())
 _GUESTS = r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|disqus|widget|related|recommended"
 _END = r"(?:$|[\s_-])"
 #: ``with-sidebar`` and the like name a layout, not a sidebar.
 _START = r"(?<![\s_-]with)(?<![\s_-]has)(?<![\s_-]no)[\s_-]"
-ASIDE_NAMES = re.compile(
-    rf"{_START}(?:{_GUESTS}|banner|cookies?|consent|notice|alert|popup|modal|"
-    r"newsletter|subscribe|signup|login|search|sidebar|side|share|social|nav\w*|menu|breadcrumbs?|"
-    rf"pagination|pager|footer|header|masthead|toolbar|skip|complementary|contentinfo){_END}", re.I)
+_PARTS = (r"cookies?|consent|popup|modal|newsletter|subscribe|signup|login|sidebar|nav|navbar|navigation|breadcrumbs?|"
+          r"pagination|pager|footer|header|masthead|toolbar|complementary|contentinfo")
+#: These may also name what a section of an article is about.
+_TOPICS = r"banner|notice|alert|search|side|share|social|nav\w*|menu|skip"
+ASIDE_NAMES = re.compile(rf"{_START}(?:{_GUESTS}|{_PARTS}|{_TOPICS}){_END}", re.I)
+PART_NAMES = re.compile(rf"{_START}(?:{_GUESTS}|{_PARTS}){_END}", re.I)
 #: Names of what never holds a page's own article, and of articles that are not the page's own.
 GUEST_NAMES = re.compile(rf"{_START}(?:{_GUESTS}){_END}", re.I)
 GUEST_ARTICLE = re.compile(rf"(?:{_GUESTS}){_END}", re.I)
 MOST_LINK_TEXT = 0.6
+#: Characters a page that a search box, a notice or share buttons inside an article stay under.
+BRIEF = 80
+#: A paragraph of an article may well be one long link.
+PARAGRAPH = r"(^|/)article(\.[^/]*)?(/[^/]*)*/p(\.[^/]*)?$"
 #: On fewer different pages, equal texts may be chance.
 TEMPLATE_PAGES = 5
 #: Wrappers that one task aligns at a time.
@@ -171,11 +178,20 @@ def _surrounds(element: str, outer: bool) -> bool:
     return tag in ASIDE or ASIDE_NAMES.search(" " + names) is not None
 
 
-def article_paths(sizes: dict[str, int]) -> set[str]:
+@lru_cache(100_000)
+def _names_topic(element: str) -> bool:
+    """May the names that make an element look like surroundings tell its topic instead?"""
+    tag, _, names = element.partition(".")
+    return tag not in ASIDE and PART_NAMES.search(" " + names) is None
+
+
+def article_paths(sizes: dict[str, int], brief: set[str] = frozenset()) -> set[str]:
     """Of one page's text paths (with their text's length) without those of links, the ones of its article.
 
     Names such as ``sidebar`` mark surroundings, but on an element that holds
-    the article they tell how the page is laid out.
+    the article they tell how the page is laid out.  Inside the article, names
+    such as ``social`` may tell a section's topic; they only count for the paths
+    in ``brief``, whose text is short or mostly links.
     """
     clean: dict[str, list[str]] = {"article": [], "main": [], "": []}
     laid_out: dict[int, list[str]] = {}
@@ -183,7 +199,8 @@ def article_paths(sizes: dict[str, int]) -> set[str]:
         elements = path.split("/")
         tags = [x.partition(".")[0] for x in elements]
         first = tags.index("article") if "article" in tags else len(tags)
-        around = [x for i, x in enumerate(elements) if _surrounds(x, i <= first)]
+        around = [x for i, x in enumerate(elements)
+                  if _surrounds(x, i <= first) and (i <= first or path in brief or not _names_topic(x))]
         kind = "article" if "article" in tags else "main" if "main" in tags else ""
         if not around:
             clean[kind].append(path)
@@ -255,10 +272,12 @@ def article_slots(parsed: DataFrame) -> DataFrame:
     def choose(content: pd.Series) -> pd.Series:
         out = []
         for slots in content:
-            sizes: dict[str, int] = {}
+            sizes, links, pages = Counter(), Counter(), {}
             for x in slots:
-                sizes[x["path"]] = sizes.get(x["path"], 0) + x["size"]
-            article = article_paths(sizes)
+                sizes[x["path"]] += x["size"]
+                links[x["path"]] += x["links"]
+                pages[x["path"]] = max(x["pages"], pages.get(x["path"], 1))
+            article = article_paths(sizes, {x for x in sizes if 2 * links[x] > sizes[x] or sizes[x] < BRIEF * pages[x]})
             out.append([x["slot"] for x in slots if x["path"] in article])
         return pd.Series(out, dtype=object)
 
@@ -275,9 +294,9 @@ def article_slots(parsed: DataFrame) -> DataFrame:
     seen = stored(seen.join(placed, ["host", "template", "slot"]))
     constant = (F.min("low") == F.max("high")) & (F.sum("pages") >= TEMPLATE_PAGES)
     content = seen.groupBy("host", "place").agg(
-        (~constant & (F.sum("links") <= MOST_LINK_TEXT * F.sum("size"))).alias("content")).where("content")
+        (~constant & ((F.sum("links") <= MOST_LINK_TEXT * F.sum("size")) | F.min("path").rlike(PARAGRAPH))).alias("content")).where("content")
     return seen.join(content, ["host", "place"]).groupBy("host", "template").agg(
-        F.collect_list(F.struct("slot", "path", "size")).alias("content")).select(
+        F.collect_list(F.struct("slot", "path", "size", "links", "pages")).alias("content")).select(
         "host", "template", choose("content").alias("article"))
 
 
