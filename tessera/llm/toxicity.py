@@ -37,7 +37,7 @@ from tessera.llm.tables import read_corpus, stored, words_of
 MOST_EXAMPLES = 3_000
 NEIGHBOURS = 25
 BLOCK = 64
-#: Blocks that a search looks through first; each further step takes four times as many.
+#: Blocks that a search looks through first, to learn which of the others may hold nearer examples.
 FIRST_BLOCKS = 8
 PRIOR_VOTES = 0.5
 THRESHOLD = 0.3
@@ -64,7 +64,8 @@ def word_information(examples: DataFrame) -> DataFrame:
     used, bad = F.col("seen"), F.col("bad")
     information = (part(bad, used, toxic) + part(used - bad, used, n - toxic)
                    + part(toxic - bad, n - used, toxic) + part(n - toxic - used + bad, n - used, n - toxic))
-    return seen.select("word", information.alias("information")).where("information > 1e-12")
+    # Counts overstate information by 1 / 2n on average, even for words that have nothing to do with the label.
+    return seen.select("word", (information - 1 / (2 * max(n, 1))).alias("information")).where("information > 1e-12")
 
 
 def count_terms(text: str | None, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +154,7 @@ class Index:
         while len(order := order[bound[order] >= kth]):
             chosen = np.zeros(len(bound), bool)
             chosen[order[:step]] = True
-            order, step = order[step:], 4 * step
+            order, step = order[step:], len(order)
             here = chosen[blocks]
             starts, ends = self.posting_at[entries[here]], self.posting_at[entries[here] + 1]
             postings = _spans(starts, ends)
