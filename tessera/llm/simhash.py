@@ -34,7 +34,8 @@ _PAIR = 0x0000000100000001
 WEIGHT_UNITS = 16
 RADIUS = 15
 #: Up to so many fingerprints take 8 blocks and one flipped bit; more take 6 blocks and two, so that chance pairs stay few.
-FEW = 2_000_000
+#: Two flips make ten times as many rows of each query, which costs more than the chance pairs up to about this number.
+FEW = 10_000_000
 
 
 def _terms(hashes: str, starts: str) -> Column:
@@ -125,7 +126,8 @@ def find_near(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> Dat
         halves = [F.col(f"{side}0"), F.col(f"{side}1")]
         return split.select("*", F.inline(F.flatten(F.array(*[keys(halves, i, most_flips) for i in range(len(blocks))]))))
 
-    met = keyed(queries.select("fingerprint").distinct(), "q", flips).join(keyed(known, "k", 0), ["block", "value"])
+    # Spark rates the queries by their size before the flips, which make over a hundred rows of each: too many to broadcast.
+    met = keyed(queries.select("fingerprint").distinct(), "q", flips).join(keyed(known, "k", 0).hint("merge"), ["block", "value"])
     differing = [F.col(f"q{i}").bitwiseXOR(F.col(f"k{i}")) for i in (0, 1)]
     earlier = reduce(Column.__or__, [(F.col("block") > i) & (F.bit_count(block(differing, at)) <= flips) for i, at in enumerate(blocks[:-1])])
     near = met.where((F.bit_count(differing[0]) + F.bit_count(differing[1]) <= radius) & ~earlier)
