@@ -8,6 +8,7 @@ from datetime import datetime
 
 from tessera.plans import queue as Q
 from tessera.sources.tables import SCHEMAS
+from tessera.streaming.files import LISTING_TASKS, file_stream, run_until_empty
 from tessera.streaming.owner_queue import drain_owner_queue
 
 TS = datetime(2024, 1, 1)
@@ -53,3 +54,21 @@ def test_restart_takes_only_new_files_and_equals_batch(spark):
     log = spark.read.parquet(os.path.join(out, "change_log"))
     assert log.where("outcome = 'not found'").count() == 1
     assert log.where("file_name = 'reset_b.csv'").select("step_owner_id").distinct().count() == 2
+
+
+def test_many_small_files_are_looked_up_by_few_tasks(spark):
+    base = tempfile.mkdtemp(prefix="tessera-stream-test-")
+    inbox = os.path.join(base, "inbox")
+    os.makedirs(inbox)
+    count = 5 * spark.sparkContext.defaultParallelism
+    for i in range(count):
+        _write(inbox, f"{i}.csv", ["a"], 1_700_000_000 + i)
+    own, names = spark.conf.get(LISTING_TASKS, None), []
+
+    def handle(files, batch_id):
+        assert int(spark.conf.get(LISTING_TASKS)) < count
+        names.extend(r.file_name for r in files.collect())
+
+    run_until_empty(file_stream(spark, inbox), handle, os.path.join(base, "chk"))
+    assert sorted(names) == sorted(f"{i}.csv" for i in range(count))
+    assert spark.conf.get(LISTING_TASKS, None) == own
